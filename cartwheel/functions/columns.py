@@ -189,3 +189,16 @@ def is_json_object(text) -> Column:
         (F.size(wrapped) == 1) & t.rlike(r"^\s*\{"),
         F.lit(False),
     )
+
+
+def parse_object(text, schema: str) -> Column:
+    """Parse text holding exactly one JSON object into a struct of ``schema``.
+
+    Text that is not one JSON object (truncated, an array, a bare value,
+    trailing content) gives NULL.  A field whose JSON type does not fit is
+    NULL and the other fields are kept; unknown fields are dropped.  The
+    text is parsed once: wrapped in brackets, as an array of one object.
+    """
+    t = col_of(text)
+    parsed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{schema}>>", JSON_STRICT)
+    return F.when((F.size(parsed) == 1) & t.rlike(r"^\s*\{"), parsed[0])

@@ -113,11 +113,14 @@ def unexpected(df: DataFrame, rule: Rule) -> Column:
     return present & (value.isNull() | (value < F.lit(C.as_utc_datetime(floor))))
 
 
-def _rule_measures(df: DataFrame, rules: Sequence[Rule]) -> list[Column]:
+def _rule_measures(df: DataFrame, rules: Sequence[Rule], present: Column | None = None) -> list[Column]:
     measures = []
     for i, rule in enumerate(rules):
-        measures.append(C.count_where(missing(df, rule.column)).alias(f"_m{i}"))
-        measures.append(C.count_where(unexpected(df, rule)).alias(f"_u{i}"))
+        m, u = missing(df, rule.column), unexpected(df, rule)
+        if present is not None:
+            m, u = present & m, present & u
+        measures.append(C.count_where(m).alias(f"_m{i}"))
+        measures.append(C.count_where(u).alias(f"_u{i}"))
     return measures
 
 
@@ -134,14 +137,20 @@ def _per_rule(i: int, rule: Rule, extra: dict | None = None) -> Column:
     )
 
 
-def suite_results(df: DataFrame, rules: Sequence[Rule] | None = None, *, by: Sequence[str] = ()) -> DataFrame:
+def suite_results(
+    df: DataFrame, rules: Sequence[Rule] | None = None, *, by: Sequence[str] = (), present: str | None = None
+) -> DataFrame:
     """One row per rule (and per group of ``by``) with counts and success.
 
-    All rules are evaluated in a single aggregate over ``df``.
+    All rules are evaluated in a single aggregate over ``df``.  With
+    ``present``, only rows where that boolean column is true are counted,
+    so a group can report zero elements.
     """
     rules = list(default_suite() if rules is None else rules)
     grouped = df.groupBy(*by) if by else df.groupBy()
-    totals = grouped.agg(F.count(F.lit(1)).alias("_rows"), *_rule_measures(df, rules))
+    flag = F.coalesce(F.col(present), F.lit(False)) if present else None
+    rows_count = C.count_where(flag) if present else F.count(F.lit(1))
+    totals = grouped.agg(rows_count.alias("_rows"), *_rule_measures(df, rules, flag))
     rows = F.inline(F.array(*[_per_rule(i, r) for i, r in enumerate(rules)]))
     return totals.select(*by, rows)
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.functions.schema import WIRE_COLUMNS
 from cartwheel.operators import drift, profiling, quality, reports, transforms
+from cartwheel.sources import raw_zone
 from cartwheel.streaming import codec
 
 AS_OF = dt.date(2024, 3, 31)
@@ -205,3 +206,23 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return codec.late_event_summary(stream_records(spark, data_dir))
 
+
+
+# --------------------------------------------------------- raw-zone listing ----
+
+
+def raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw zone's object listing: path, body and landing time."""
+    return read_table(spark, data_dir, "raw_zone_files").select("path", "body", "landed_ts")
+
+
+def raw_zone_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_zone.partition_counts(raw_objects(spark, data_dir))
+
+
+def raw_zone_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_zone.partition_audit(raw_objects(spark, data_dir))
+
+
+def raw_zone_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_zone.quarantine_objects(raw_objects(spark, data_dir))

@@ -53,6 +53,11 @@ def payload_time_text(payload) -> Column:
     return F.get_json_object(p, "$.timestamp")
 
 
+def time_text_folder(payload="payload") -> dict[str, Column]:
+    """Hour folder values of a payload, from its time text as written."""
+    return C.time_text_parts(payload_time_text(payload))
+
+
 def reject_reason(data="data") -> Column:
     """Why a record cannot land, the first that applies; NULL when it can.
 
