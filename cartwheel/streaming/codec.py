@@ -33,9 +33,15 @@ def encode_messages(events: DataFrame) -> DataFrame:
     """One message per event: ``key`` is the user, ``value`` the event as JSON.
 
     The value holds the twelve wire fields, NULLs included, with
-    ``location`` nested.  Feed the result to any keyed sink.
+    ``location`` nested.  A NaN number is written as JSON null, since JSON
+    has no NaN.  Feed the result to any keyed sink.
     """
-    cols = [c for c in WIRE_COLUMNS if c in events.columns]
+    kinds = dict(events.dtypes)
+    cols = [
+        (C.nan_to_null(c) if kinds[c] in ("double", "float") else F.col(c)).alias(c)
+        for c in WIRE_COLUMNS
+        if c in kinds
+    ]
     return events.select(
         F.col("user_id").alias("key"),
         F.to_json(F.struct(*cols), JSON_WRITE_OPTIONS).alias("value"),
