@@ -103,7 +103,14 @@ def write_objects(objects: DataFrame, root: str, *, mtime: str | None = None) ->
     cols = [F.col("path"), F.col("body")]
     if mtime:
         cols.append(F.col(mtime).alias("mtime"))
-    return objects.select(*cols).mapInPandas(_writer(root, bool(mtime)), "path string, bytes bigint")
+    objects = objects.select(*cols)
+    # Object writes are many small requests, so spread a narrow input (a
+    # small table or micro-batch) over every core; a wide input keeps its
+    # partitioning and costs no shuffle.
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    if not objects.isStreaming and objects.rdd.getNumPartitions() < cores:
+        objects = objects.repartition(cores, "path")
+    return objects.mapInPandas(_writer(root, bool(mtime)), "path string, bytes bigint")
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -164,32 +171,49 @@ def write_quarantine(objects: DataFrame, quarantine_root: str) -> DataFrame:
 # -------------------------------------------------------------- catalog ----
 
 
+# How a merged variant schema maps onto table column types: whole numbers are
+# bigint, numbers with a fraction double, mixed kinds and NULL-only fields text.
+_VARIANT_TYPES = [
+    (r"\bOBJECT<", "STRUCT<"),
+    (r"\bVARIANT\b", "STRING"),
+    (r"\bVOID\b", "STRING"),
+    (r"\bDECIMAL\(\d+,\s*0\)", "BIGINT"),
+    (r"\bDECIMAL\(\d+,\s*\d+\)", "DOUBLE"),
+    (r"\bFLOAT\b", "DOUBLE"),
+]
+
+
+def _table_type(variant_schema: str) -> T.StructType:
+    import re
+
+    ddl = variant_schema
+    for pattern, repl in _VARIANT_TYPES:
+        ddl = re.sub(pattern, repl, ddl)
+    kind = T.DataType.fromDDL(ddl)
+    return kind if isinstance(kind, T.StructType) else T.StructType([])
+
+
 def infer_columns(spark: SparkSession, root: str, *, modified_after=None) -> T.StructType:
-    """Columns of the zone as JSON inference sees every object in it.
+    """Columns of the zone as seen across every JSON object line in it.
 
     Integers give bigint, numbers with a fraction double, booleans boolean,
     text or mixed kinds string, objects a struct of their merged fields in
-    name order, and only NULLs string.  Time text stays text.  Folder
-    partitions come out as int columns.
+    name order, and only NULLs string.  Time text stays text; lines that are
+    not JSON objects add nothing.  The schema is merged by one distributed
+    aggregate over the parsed lines, so only the merged type reaches the
+    driver.  Folder partitions come out as int columns.
     """
-    reader = spark.read.option("samplingRatio", "1.0").option("inferTimestamp", "false").option("prefersDecimal", "false")
+    lines = raw_lines(spark, root, modified_after=modified_after)
+    objects = lines.filter(F.col("value").rlike(r"^\s*\{"))
+    merged = objects.select(F.schema_of_variant_agg(F.try_parse_json("value")).alias("s")).first()
+    data = _table_type(merged.s) if merged and merged.s else T.StructType([])
+    reader = spark.read
     if modified_after is not None:
         from cartwheel.sources.events_json import _modified_after_text
 
         reader = reader.option("modifiedAfter", _modified_after_text(modified_after))
-    schema = reader.json(root).schema
-    fields = [f for f in schema.fields if f.name != "_corrupt_record"]
-    return T.StructType([T.StructField(f.name, _null_as_string(f.dataType)) for f in fields])
-
-
-def _null_as_string(kind: T.DataType) -> T.DataType:
-    if isinstance(kind, T.NullType):
-        return T.StringType()
-    if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(f.name, _null_as_string(f.dataType)) for f in kind.fields])
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_null_as_string(kind.elementType))
-    return kind
+    folders = [f for f in reader.text(root).schema.fields if f.name in FOLDER_COLUMNS]
+    return T.StructType(list(data.fields) + [T.StructField(f.name, f.dataType) for f in folders])
 
 
 def column_listing(spark: SparkSession, schema: T.StructType) -> DataFrame:
