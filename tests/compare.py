@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from collections import Counter
 
 import duckdb
 
@@ -42,7 +43,8 @@ def bag(rows) -> list:
 
 
 def assert_same_bag(spark_rows, duck_rows):
-    got, want = bag(spark_rows), bag(duck_rows)
-    missing = [r for r in want if r not in got][:3]
-    extra = [r for r in got if r not in want][:3]
-    assert len(got) == len(want) and not missing and not extra, (len(got), len(want), missing, extra)
+    got, want = Counter(bag(spark_rows)), Counter(bag(duck_rows))
+    if got != want:
+        missing = list((want - got).elements())[:3]
+        extra = list((got - want).elements())[:3]
+        raise AssertionError((sum(got.values()), sum(want.values()), missing, extra))
