@@ -13,13 +13,13 @@ def duplicate_event_ids(events: DataFrame, *, key: str = "event_id") -> DataFram
     """Ids on two or more rows, with their row count and distinct row count.
 
     ``distinct_rows`` compares whole rows, NULL equal to NULL and NaN equal
-    to NaN, so 1 means the id only has exact repeats.  The rows are
-    partitioned by id once; both aggregates then run inside that partitioning
-    without a second shuffle.
+    to NaN, so 1 means the id only has exact repeats.  Rows are first
+    counted per whole row, which collapses exact copies before the shuffle
+    and spreads even a very hot id over many tasks by its distinct rows;
+    the second aggregate then moves one partial row per id and task.
     """
     cols = events.columns
-    by_id = events.filter(F.col(key).isNotNull()).repartition(key)
-    per_row = by_id.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = events.filter(F.col(key).isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy(key)
         .agg(F.sum("_copies").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -59,6 +59,7 @@ def test_no_python_in_the_plan(events, build):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_duplicate_ids_shuffle_once(spark, sf001):
+def test_duplicate_ids_aggregate_before_each_shuffle(spark, sf001):
     plan = plan_of(profiling.duplicate_event_ids(over_dataset.storefront_events(spark, sf001)))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_count" in plan
