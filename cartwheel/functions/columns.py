@@ -159,6 +159,23 @@ def is_type(event_type: str) -> Column:
     return F.coalesce(F.col("event_type") == F.lit(event_type), F.lit(False))
 
 
+# ------------------------------------------------------------ sketches ----
+
+# HyperLogLog sketch size: 2^14 registers give a relative standard error of
+# about 0.8%, so an estimate stays far inside 5% of the exact count.
+SKETCH_LG_K = 14
+
+
+def estimated_distinct(c, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct non-NULL values: a mergeable HyperLogLog sketch.
+
+    Each task builds a sketch per group and only sketches cross the shuffle,
+    so memory per group is fixed however many values it has; small groups
+    are counted exactly.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col_of(c), lg_k))
+
+
 # ---------------------------------------------------------------- text ----
 
 

@@ -27,14 +27,12 @@ def duplicate_event_ids(events: DataFrame, *, key: str = "event_id") -> DataFram
     )
 
 
-def approx_daily_active_users(
-    events: DataFrame, *, as_of=None, days: int = 30, relative_error: float = 0.01
-) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, *, as_of=None, days: int = 30) -> DataFrame:
     """Events and estimated distinct users per date of a trailing window.
 
-    The estimate is a HyperLogLog++ sketch per date merged across tasks, so
-    its memory is fixed however many users a day has.  A relative standard
-    error of 1% keeps every day well inside 5% of the exact count.
+    The estimate is a HyperLogLog sketch per date merged across tasks, so
+    its memory is fixed however many users a day has, with a relative
+    standard error under 1%.
     """
     dated = events if "date" in events.columns else events.withColumn("date", C.utc_date("timestamp"))
     return (
@@ -42,6 +40,6 @@ def approx_daily_active_users(
         .groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("total_events"),
-            F.approx_count_distinct("user_id", relative_error).alias("approx_active_users"),
+            C.estimated_distinct("user_id").alias("approx_active_users"),
         )
     )

@@ -54,12 +54,15 @@ def hourly_rollup(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_kpis(events: DataFrame, *, relative_error: float = 0.01) -> DataFrame:
-    """Per UTC date: events, purchases and estimated distinct users."""
+def daily_kpis(events: DataFrame) -> DataFrame:
+    """Per UTC date: events, purchases and estimated distinct users.
+
+    The running state per date is a HyperLogLog sketch of fixed size.
+    """
     return events.groupBy(C.utc_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("total_events"),
         C.count_where(C.is_type("purchase")).alias("purchases"),
-        F.approx_count_distinct("user_id", relative_error).alias("approx_active_users"),
+        C.estimated_distinct("user_id").alias("approx_active_users"),
     )
 
 
