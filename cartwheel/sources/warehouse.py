@@ -16,11 +16,13 @@ a failure leaves the tables written before it in place.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
 
 class Warehouse:
     schema: str = "analytics"
@@ -118,7 +120,7 @@ def load_tables(tables: dict[str, DataFrame], warehouse: Warehouse, *, replace_d
         else:
             warehouse.append(name, observed)
         counts[name] = int(seen.get.get("rows", 0))
-        print(f"Loaded {counts[name]} records to {warehouse.qualified(name)}")
+        log.info("Loaded %d records to %s", counts[name], warehouse.qualified(name))
     return counts
 
 

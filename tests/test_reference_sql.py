@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cartwheel.plans import jobs, over_dataset
@@ -25,9 +27,18 @@ def duck(sf001):
     return duckdb_over(sf001)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables in the test data folder")
+    return folder, duckdb_over(folder)
+
+
 @pytest.mark.parametrize("name", sorted(RUNS))
-def test_query_matches_reference_sql(spark, sf001, duck, name):
-    assert_same_bag(RUNS[name](spark, sf001).collect(), duck.sql(reference_sql()[name]).fetchall())
+def test_query_matches_reference_sql(spark, dataset, name):
+    folder, con = dataset
+    assert_same_bag(RUNS[name](spark, folder).collect(), con.sql(reference_sql()[name]).fetchall())
 
 
 def test_estimated_daily_users_within_five_percent(spark, sf001, duck):
