@@ -20,7 +20,7 @@ from cartwheel.functions import columns as C
 from cartwheel.operators import quality, reports, transforms
 from cartwheel.plans import over_dataset
 from cartwheel.plans.workspace import remove_own_folder, work_dir
-from cartwheel.sources import events_json
+from cartwheel.sources import events_json, raw_zone
 from cartwheel.sources.warehouse import FileWarehouse, Warehouse, load_tables, row_counts
 from cartwheel.streaming import landing
 
@@ -75,21 +75,34 @@ def etl_job(spark: SparkSession, raw_root: str, warehouse: Warehouse, *, replace
 def ingest_job(
     spark: SparkSession, records: DataFrame, raw_root: str, reject_root: str, warehouse: Warehouse
 ) -> DataFrame:
-    """Land stream records into the raw zone, then run the batch job over it."""
+    """Land stream records into the raw zone, then run the batch job over it.
+
+    An empty input fails before anything is landed or loaded.
+    """
+    if records.isEmpty():
+        raise quality.EmptyInputError("No records found in dataset")
     landing.land_batch(records, raw_root, reject_root)
     return etl_job(spark, raw_root, warehouse)
 
 
+def read_batches(spark: SparkSession, root: str, *, listed: int = 1000) -> DataFrame:
+    """Read uploaded batch files and log those that are not valid JSON arrays.
+
+    At most ``listed`` keys of invalid files are logged.
+    """
+    batches = events_json.read_batch_files(spark, root)
+    keys = [r.batch_key for r in events_json.invalid_batches(batches).limit(listed).collect()]
+    if keys:
+        log.warning("batch files that are not JSON arrays are skipped: %s", ", ".join(sorted(keys)))
+    return batches
+
+
 def quality_job(spark: SparkSession, batches: DataFrame, rules=None) -> DataFrame:
     """Validate all events of the valid batch files with a suite; one summary row.
 
-    Files that are not valid JSON arrays are listed in the log and skipped.
-    Failed rules are reported, never raised.
+    Files that are not valid JSON arrays are skipped.  Failed rules are
+    reported, never raised.
     """
-    invalid = events_json.invalid_batches(batches)
-    skipped = [r.batch_key for r in invalid.limit(1000).collect()]
-    if skipped:
-        log.warning("skipped %d batch files that are not JSON arrays, e.g. %s", len(skipped), skipped[:10])
     text_events = events_json.batch_text_events(batches)
     return quality.suite_summary(quality.suite_results(text_events, rules))
 
@@ -166,6 +179,18 @@ def report_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_reports(spark, warehouse.read(spark, "events"), published, as_of=over_dataset.AS_OF)
 
 
+def raw_zone_quarantine_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the dataset's raw-zone objects that are not JSON objects to a quarantine zone.
+
+    Returns the quarantined objects as copied.
+    """
+    target = work_dir(spark, "raw-quarantine")
+    written = raw_zone.write_quarantine(over_dataset.raw_objects(spark, data_dir), target).count()
+    if not written:
+        return spark.createDataFrame([], "path string, body string")
+    return raw_zone.list_objects(spark, target).select("path", "body")
+
+
 def quarantine_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the dataset's events into quarantine and clean tables; read quarantine back."""
     base = work_dir(spark, "quarantine")

@@ -85,6 +85,24 @@ def append_events(events: DataFrame, table_path: str, checkpoint: str, *, availa
     return writer.start()
 
 
+def write_rejects(records: DataFrame, reject_root: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Write the stream's records that cannot be read as events, with the reason.
+
+    Each micro-batch goes to ``reject_root/batch=<id>``, replaced when the
+    batch is replayed, so the checkpoint makes the output exactly once.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rejected = codec.classified(batch).filter(F.col("reason").isNotNull())
+        rejected.select("shard_id", "sequence_number", "reason", "arrival_ts", "data").write.mode("overwrite").json(
+            f"{reject_root.rstrip('/')}/batch={batch_id}"
+        )
+
+    writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def publish_totals(result: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Run a rollup in complete mode, replacing the published totals each batch."""
 

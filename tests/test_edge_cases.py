@@ -161,3 +161,35 @@ def test_encode_round_trip(spark):
         assert when == src.timestamp
         assert (parsed["price"] is None and src.price is None) or math.isclose(parsed["price"], src.price)
         assert parsed["revenue"] == src.revenue
+
+
+def test_batch_job_fails_before_loading_an_empty_zone(spark, tmp_dir):
+    import os
+
+    from cartwheel.plans import jobs
+    from cartwheel.sources.warehouse import FileWarehouse
+
+    zone = os.path.join(tmp_dir, "zone")
+    os.makedirs(zone)
+    warehouse = FileWarehouse(os.path.join(tmp_dir, "warehouse"))
+    with pytest.raises(ValueError):
+        jobs.etl_job(spark, zone, warehouse)
+    assert not os.path.exists(os.path.join(tmp_dir, "warehouse"))
+
+
+def test_rerun_replaces_only_loaded_dates(spark, tmp_dir):
+    import os
+
+    from cartwheel.plans import jobs
+    from cartwheel.sources.warehouse import FileWarehouse
+
+    warehouse = FileWarehouse(os.path.join(tmp_dir, "warehouse"))
+    events = transforms.enrich_events(golden.events(spark))
+    jobs.load_enriched(spark, events, warehouse, replace_dates=True)
+    one_day = events.filter(F.col("date") == F.lit(dt.date(2024, 1, 30)))
+    for _ in range(2):
+        jobs.load_enriched(spark, one_day, warehouse, replace_dates=True)
+    assert warehouse.read(spark, "events").count() == 10
+    assert warehouse.read(spark, "session_metrics").count() == 8
+    dates = {r.date for r in warehouse.read(spark, "product_metrics").select("date").distinct().collect()}
+    assert dt.date(2023, 12, 30) in dates and dt.date(2024, 1, 31) in dates
