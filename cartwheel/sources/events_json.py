@@ -56,7 +56,7 @@ def raw_lines(
     """
     reader = spark.read
     if modified_after is not None:
-        reader = reader.option("modifiedAfter", _modified_after_text(modified_after))
+        reader = reader.option("modifiedAfter", _modified_after_text(modified_after)).option("timeZone", "UTC")
     df = reader.text(root)
     if first_date is not None or last_date is not None:
         folder_date = F.make_date(F.col("year"), F.col("month"), F.col("day"))

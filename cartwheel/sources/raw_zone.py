@@ -211,7 +211,7 @@ def infer_columns(spark: SparkSession, root: str, *, modified_after=None) -> T.S
     if modified_after is not None:
         from cartwheel.sources.events_json import _modified_after_text
 
-        reader = reader.option("modifiedAfter", _modified_after_text(modified_after))
+        reader = reader.option("modifiedAfter", _modified_after_text(modified_after)).option("timeZone", "UTC")
     folders = [f for f in reader.text(root).schema.fields if f.name in FOLDER_COLUMNS]
     return T.StructType(list(data.fields) + [T.StructField(f.name, f.dataType) for f in folders])
 
