@@ -183,7 +183,7 @@ def decode_base64_text(data) -> Column:
     """UTF-8 text of strict base64 data; NULL for bad base64 or bad UTF-8."""
     d = col_of(data)
     raw = F.when(d.rlike(BASE64_PATTERN), F.try_to_binary(d, F.lit("base64")))
-    return F.when(F.is_valid_utf8(raw), raw.cast("string"))
+    return F.try_validate_utf8(raw.cast("string"))
 
 
 def is_base64(data) -> Column:
@@ -208,14 +208,25 @@ def is_json_object(text) -> Column:
     )
 
 
+def object_array(text, schema: str) -> Column:
+    """The text wrapped in brackets and parsed as an array of ``schema`` structs."""
+    t = col_of(text)
+    return F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{schema}>>", JSON_STRICT)
+
+
+def only_object(parsed, text) -> Column:
+    """The single object of :func:`object_array`; NULL unless the text was one object."""
+    p = col_of(parsed)
+    return F.when((F.size(p) == 1) & col_of(text).rlike(r"^\s*\{"), p[0])
+
+
 def parse_object(text, schema: str) -> Column:
     """Parse text holding exactly one JSON object into a struct of ``schema``.
 
     Text that is not one JSON object (truncated, an array, a bare value,
     trailing content) gives NULL.  A field whose JSON type does not fit is
-    NULL and the other fields are kept; unknown fields are dropped.  The
-    text is parsed once: wrapped in brackets, as an array of one object.
+    NULL and the other fields are kept; unknown fields are dropped.  Inside
+    a larger expression prefer :func:`object_array` as its own column and
+    then :func:`only_object`, so the text is parsed once.
     """
-    t = col_of(text)
-    parsed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{schema}>>", JSON_STRICT)
-    return F.when((F.size(parsed) == 1) & t.rlike(r"^\s*\{"), parsed[0])
+    return only_object(object_array(text, schema), text)

@@ -35,12 +35,14 @@ def _ddl(fields, text_fields: Sequence[str] = ("timestamp",), all_text: bool = F
 
 def parse_events(lines: DataFrame, column: str = "value", *, fields=EVENT_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """Typed events from one JSON object per row of ``column``."""
-    row = C.parse_object(F.col(column), _ddl(fields))
+    # The parsed array is its own column, so each line is parsed once.
+    arrays = lines.select(*keep, F.col(column).alias("_text"), C.object_array(F.col(column), _ddl(fields)).alias("_parsed"))
+    parsed = arrays.select(*keep, C.only_object("_parsed", "_text").alias("_event"))
     out: list[Column] = []
     for name, _ in fields:
-        value = row[name]
+        value = F.col("_event")[name]
         out.append((C.parse_iso_time(value) if name == "timestamp" else value).alias(name))
-    return lines.select(*keep, *out)
+    return parsed.select(*keep, *out)
 
 
 def raw_lines(
@@ -137,9 +139,10 @@ def batch_text_events(batches: DataFrame, *, keep_empty: bool = False) -> DataFr
         elements = elements.withColumn("is_element", is_object)
     else:
         elements = elements.filter(is_object)
-    row = C.parse_object(F.col("_e"), _ddl(EVENT_FIELDS, all_text=True))
     extra = ["is_element"] if keep_empty else []
-    return elements.select("batch_key", *extra, *[row[name].alias(name) for name, _ in EVENT_FIELDS])
+    arrays = elements.select("batch_key", *extra, "_e", C.object_array(F.col("_e"), _ddl(EVENT_FIELDS, all_text=True)).alias("_parsed"))
+    parsed = arrays.select("batch_key", *extra, C.only_object("_parsed", "_e").alias("_event"))
+    return parsed.select("batch_key", *extra, *[F.col("_event")[name].alias(name) for name, _ in EVENT_FIELDS])
 
 
 def typed_batch_events(text_events: DataFrame) -> DataFrame:

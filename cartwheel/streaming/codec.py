@@ -64,31 +64,58 @@ def time_text_folder(payload="payload") -> dict[str, Column]:
     return C.time_text_parts(payload_time_text(payload))
 
 
-def reject_reason(data="data") -> Column:
+def reject_reason(payload="payload", is_object="_is_object", time_text="_time_text") -> Column:
     """Why a record cannot land, the first that applies; NULL when it can.
 
     ``bad_base64`` covers data that is not strict base64 or not UTF-8,
     ``bad_json`` text that is not one JSON object, ``bad_timestamp`` an
     object without an ISO-8601 ``timestamp`` string naming a real time.
     """
-    payload = payload_text(data)
-    ts_text = payload_time_text(payload)
     return (
-        F.when(payload.isNull(), F.lit("bad_base64"))
-        .when(~C.is_json_object(payload), F.lit("bad_json"))
-        .when(~C.is_iso_time_text(ts_text), F.lit("bad_timestamp"))
+        F.when(C.col_of(payload).isNull(), F.lit("bad_base64"))
+        .when(~C.col_of(is_object), F.lit("bad_json"))
+        .when(~C.is_iso_time_text(C.col_of(time_text)), F.lit("bad_timestamp"))
     )
 
 
 def classified(records: DataFrame) -> DataFrame:
-    """Records with ``payload``, ``reason`` and ``is_valid`` added."""
+    """Records with ``payload``, ``reason`` and ``is_valid`` added.
+
+    Each step is its own column, so the optimizer evaluates the decode and
+    the JSON checks once per record rather than once per use.
+    """
     return (
         records.withColumn("payload", payload_text("data"))
-        .withColumn("reason", reject_reason("data"))
+        .withColumn("_is_object", C.is_json_object("payload"))
+        .withColumn("_time_text", payload_time_text("payload"))
+        .withColumn("reason", reject_reason())
         .withColumn("is_valid", F.col("reason").isNull())
+        .drop("_is_object", "_time_text")
     )
 
 
+def rows_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows of ``df`` whose boolean column ``flag`` is true.
+
+    A plain filter would be pushed below the projection that computes the
+    flag, evaluating the decode and the JSON checks once for the condition
+    and again for the columns.  Selecting through a generator keeps the
+    condition above that projection, so each record is decoded once.
+    """
+    cols = df.columns
+    return df.select(F.inline(F.filter(F.array(F.struct(*cols)), lambda row: F.coalesce(row[flag], F.lit(False)))))
+
+
+def valid_records(records: DataFrame) -> DataFrame:
+    """Classified records that can land."""
+    return rows_where(classified(records), "is_valid")
+
+
+def invalid_records(records: DataFrame) -> DataFrame:
+    """Classified records that cannot land, with their reason."""
+    return rows_where(classified(records).withColumn("_rejected", ~F.col("is_valid")), "_rejected").drop("_rejected")
+
+
 def decode_messages(records: DataFrame) -> DataFrame:
     """Per record: its sequence number, decoded payload and validity flag."""
     return classified(records).select("sequence_number", "payload", "is_valid")
@@ -120,13 +147,13 @@ def landing_partitions(records: DataFrame) -> DataFrame:
     Validity and folders are computed per record first, and only the narrow
     result is deduplicated, so the shuffle carries a few short columns.
     """
-    rows = landed_rows(classified(records).filter("is_valid"), keep=("shard_id",))
+    rows = landed_rows(valid_records(records), keep=("shard_id",))
     return distinct_records(rows).drop("shard_id")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records that cannot land, each distinct record once, with the reason."""
-    rejected = classified(records).filter(F.col("reason").isNotNull())
+    rejected = invalid_records(records)
     return rejected.select("shard_id", "sequence_number", "reason").dropDuplicates(["shard_id", "sequence_number"])
 
 
@@ -139,14 +166,16 @@ def payload_events(payloads: DataFrame, payload: str = "payload", *, keep: tuple
     """
     fields = [(n, "string" if n == "timestamp" else t.simpleString()) for n, t in EVENT_FIELDS]
     schema = ", ".join(f"`{n}` {t}" for n, t in fields)
-    parsed = F.from_json(F.col(payload), schema, C.JSON_STRICT)
-    out = [parsed[n].alias(n) if n != "timestamp" else C.parse_iso_time(parsed[n]).alias(n) for n, _ in EVENT_FIELDS]
-    return payloads.select(*keep, *out)
+    # The parsed struct is its own column, so each payload is parsed once.
+    parsed = payloads.select(*keep, F.from_json(F.col(payload), schema, C.JSON_STRICT).alias("_event"))
+    e = F.col("_event")
+    out = [e[n].alias(n) if n != "timestamp" else C.parse_iso_time(e[n]).alias(n) for n, _ in EVENT_FIELDS]
+    return parsed.select(*keep, *out)
 
 
 def valid_events(records: DataFrame, *, keep: tuple = ()) -> DataFrame:
     """Typed events of the valid records."""
-    return payload_events(classified(records).filter("is_valid"), keep=keep)
+    return payload_events(valid_records(records), keep=keep)
 
 
 def late_event_summary(records: DataFrame, *, late_after_seconds: int = 3600) -> DataFrame:
@@ -157,7 +186,7 @@ def late_event_summary(records: DataFrame, *, late_after_seconds: int = 3600) ->
     toward zero and is negative when every record of the day is stamped
     after its arrival.
     """
-    keyed = classified(records).filter("is_valid").select(
+    keyed = valid_records(records).select(
         "shard_id",
         "sequence_number",
         "arrival_ts",

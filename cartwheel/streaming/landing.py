@@ -25,9 +25,8 @@ from cartwheel.streaming import codec
 RECORD_SCHEMA = "sequence_number string, shard_id string, partition_key string, arrival_ts timestamp, data string"
 
 
-def landing_objects(classified: DataFrame) -> DataFrame:
+def landing_objects(valid: DataFrame) -> DataFrame:
     """``path`` and ``body`` of the object each valid classified record lands as."""
-    valid = classified.filter("is_valid")
     parts = codec.time_text_folder("payload")
     return valid.select(raw_zone.object_path(parts, F.col("sequence_number")).alias("path"), F.col("payload").alias("body"))
 
@@ -41,9 +40,8 @@ def land_batch(records: DataFrame, root: str, reject_root: str, *, batch_id: int
     written to ``reject_root/batch=<batch_id>``, replaced when a batch is
     replayed.
     """
-    classified = codec.classified(records)
-    landed = raw_zone.write_objects(landing_objects(classified), root).count()
-    rejects = classified.filter(F.col("reason").isNotNull()).select(
+    landed = raw_zone.write_objects(landing_objects(codec.valid_records(records)), root).count()
+    rejects = codec.invalid_records(records).select(
         "shard_id", "sequence_number", "reason", "arrival_ts", "data"
     )
     seen = Observation(f"rejects_{batch_id}")

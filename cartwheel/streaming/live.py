@@ -93,7 +93,7 @@ def write_rejects(records: DataFrame, reject_root: str, checkpoint: str, *, avai
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rejected = codec.classified(batch).filter(F.col("reason").isNotNull())
+        rejected = codec.invalid_records(batch)
         rejected.select("shard_id", "sequence_number", "reason", "arrival_ts", "data").write.mode("overwrite").json(
             f"{reject_root.rstrip('/')}/batch={batch_id}"
         )
