@@ -63,3 +63,15 @@ def test_duplicate_ids_aggregate_before_each_shuffle(spark, sf001):
     plan = plan_of(profiling.duplicate_event_ids(over_dataset.storefront_events(spark, sf001)))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "partial_count" in plan
+
+
+def test_reports_prune_date_partitions_of_a_loaded_table(spark, tmp_dir):
+    import os
+
+    from cartwheel.sources.warehouse import FileWarehouse
+    from tests import golden
+
+    warehouse = FileWarehouse(os.path.join(tmp_dir, "warehouse"))
+    warehouse.append("events", transforms.enrich_events(golden.events(spark)))
+    plan = plan_of(reports.device_performance(warehouse.read(spark, "events"), as_of=golden.AS_OF))
+    assert "PartitionFilters: [isnotnull(date" in plan and "2024-01-23" in plan
