@@ -331,7 +331,7 @@ def compact(spark: SparkSession, source_root: str, target_root: str, *, max_line
     it is.  Returns the per-folder profile of the result.
     """
     lines = raw_lines(spark, source_root)
-    objects = lines.groupBy(*FOLDER_COLUMNS).agg(F.count_distinct("path").alias("objects"))
+    objects = _folder_objects(spark, source_root)
     (
         lines.select("value", *FOLDER_COLUMNS)
         .hint("rebalance", *FOLDER_COLUMNS)
@@ -349,6 +349,14 @@ def compact(spark: SparkSession, source_root: str, target_root: str, *, max_line
     )
 
 
+def _folder_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Files per hour folder, from the file listing alone: no file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")
+    rel = F.regexp_extract(F.col("path"), r"(year=[^/]*/month=[^/]*/day=[^/]*/hour=[^/]*/[^/]*)$", 1)
+    parts = folder_of(rel)
+    return listing.groupBy(*[parts[k].alias(k) for k in FOLDER_COLUMNS]).agg(F.count(F.lit(1)).alias("objects"))
+
+
 def _folder_lines(spark: SparkSession, root: str) -> DataFrame:
     df = spark.read.option("recursiveFileLookup", "true").text(root)
     rel = F.regexp_extract(F.col("_metadata.file_path"), r"(year=[^/]*/month=[^/]*/day=[^/]*/hour=[^/]*/[^/]*)$", 1)
