@@ -186,11 +186,8 @@ def decode_base64_text(data) -> Column:
     return F.try_validate_utf8(raw.cast("string"))
 
 
-def is_base64(data) -> Column:
-    d = col_of(data)
-    return F.coalesce(d.rlike(BASE64_PATTERN), F.lit(False))
-
-
+# JSON reader options: standard JSON only (no single-quoted strings), and
+# unreadable text becomes NULL instead of failing the task.
 JSON_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 

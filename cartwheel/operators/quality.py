@@ -37,9 +37,6 @@ DEVICE_TYPES = ["mobile", "desktop", "tablet"]
 # Earliest event time the freshness rule accepts by default.
 FRESHNESS_FLOOR = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
-RESULT_SCHEMA = "rule string, column_name string, element_count bigint, missing_count bigint, unexpected_count bigint, success boolean"
-
-
 @dataclass(frozen=True)
 class Rule:
     rule_type: str

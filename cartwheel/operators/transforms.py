@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
-from cartwheel.functions.schema import ENRICHED_COLUMNS, EVENT_COLUMNS
+from cartwheel.functions.schema import EVENT_COLUMNS
 
 
 def enrich_events(events: DataFrame) -> DataFrame:
@@ -111,8 +111,3 @@ def product_metrics(enriched: DataFrame) -> DataFrame:
             F.try_divide(F.col("total_purchases").cast("double"), F.col("total_views").cast("double")),
         )
     )
-
-
-def enriched_columns(df: DataFrame) -> DataFrame:
-    """Project an enriched frame to its fifteen columns in order."""
-    return df.select(*ENRICHED_COLUMNS)

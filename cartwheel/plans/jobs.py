@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
+from cartwheel.functions.schema import ENRICHED_COLUMNS
 from cartwheel.operators import quality, reports, transforms
 from cartwheel.plans import over_dataset
 from cartwheel.plans.workspace import remove_own_folder, work_dir
@@ -147,7 +148,7 @@ def _load_storefront(spark: SparkSession, data_dir: str) -> FileWarehouse:
 def warehouse_append_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dataset's events into empty tables; read ``analytics.events`` back."""
     warehouse = _load_storefront(spark, data_dir)
-    return warehouse.read(spark, "events").select(*transforms.ENRICHED_COLUMNS)
+    return warehouse.read(spark, "events").select(*ENRICHED_COLUMNS)
 
 
 def load_row_counts_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ An *object listing* is a DataFrame of ``path`` (relative to the zone),
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -366,9 +365,3 @@ def _folder_lines(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(*FOLDER_COLUMNS)
         .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("_file").alias("files_after"))
     )
-
-
-def new_root(base: str, label: str) -> str:
-    """A fresh folder name under ``base`` for one run's output."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{base.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -26,9 +26,6 @@ JSON_WRITE_OPTIONS = {
     "timeZone": "UTC",
 }
 
-REJECT_REASONS = ("bad_base64", "bad_json", "bad_timestamp")
-
-
 def encode_messages(events: DataFrame) -> DataFrame:
     """One message per event: ``key`` is the user, ``value`` the event as JSON.
 
