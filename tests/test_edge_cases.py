@@ -97,6 +97,7 @@ RECORD = "sequence_number string, shard_id string, partition_key string, arrival
 
 
 def test_landing_partitions_follow_the_text(spark):
+    # Made-up stream records with time text in each accepted form.
     records = spark.createDataFrame(
         [
             _record(json.dumps({"event_id": "z", "timestamp": "2024-01-05T07:01:02Z"}), "1"),
@@ -114,6 +115,7 @@ def test_landing_partitions_follow_the_text(spark):
 
 
 def test_reject_reasons(spark):
+    # Made-up stream records, most of them deliberately broken.
     records = spark.createDataFrame(
         [
             _record("!eyJhIjoxfQ", "1"),  # missing padding

@@ -11,6 +11,7 @@ from tests import golden
 
 def _runs(spark):
     events = transforms.enrich_events(golden.events(spark))
+    # Made-up raw-zone lines with and without an offset.
     lines = spark.createDataFrame(
         [('{"event_id": "a", "timestamp": "2024-01-05T23:30:00-05:00"}',), ('{"event_id": "b", "timestamp": "2024-01-05T23:30:00"}',)],
         "value string",
