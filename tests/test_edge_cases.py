@@ -195,3 +195,12 @@ def test_rerun_replaces_only_loaded_dates(spark, tmp_dir):
     assert warehouse.read(spark, "session_metrics").count() == 8
     dates = {r.date for r in warehouse.read(spark, "product_metrics").select("date").distinct().collect()}
     assert dt.date(2023, 12, 30) in dates and dt.date(2024, 1, 31) in dates
+
+
+def test_jdbc_warehouse_keeps_credentials_out_of_its_repr():
+    from cartwheel.sources.warehouse import JdbcWarehouse
+
+    # Made-up connection settings; nothing connects.
+    warehouse = JdbcWarehouse("jdbc:postgresql://db.example/analytics", options={"user": "etl", "password": "not-a-real-secret"})
+    assert "not-a-real-secret" not in repr(warehouse) and "etl" not in repr(warehouse)
+    assert warehouse.qualified("events") == "analytics.events"
