@@ -156,3 +156,24 @@ def test_modified_after_is_inclusive(spark, tmp_dir, cutoff):
     _zone(spark, OLDER + NEWER, root)
     got = events_json.raw_lines(spark, root, modified_after=cutoff).select(F.col("path")).collect()
     assert sorted(r.path.rsplit("/", 1)[-1] for r in got) == ["4.json", "5.json"]
+
+
+def test_per_batch_suite_reports_empty_batches(spark, tmp_dir):
+    from cartwheel.plans import jobs
+
+    root = os.path.join(tmp_dir, "incoming")
+    # Made-up uploads: an empty array, an array without objects and one event.
+    files = [
+        ("a/empty.json", "[]", OLD),
+        ("a/numbers.json", "[1, 2]", OLD),
+        ("b/one.json", json.dumps([{"event_id": "x", "user_id": None, "price": "abc", "timestamp": "soon"}]), OLD),
+    ]
+    raw_zone.write_objects(spark.createDataFrame(files, SCHEMA), root).count()
+    got = {(r.batch_key, r.rule, r.column_name): (r.element_count, r.missing_count, r.unexpected_count, r.success)
+           for r in jobs.batch_suite_results(jobs.read_batches(spark, root)).collect()}
+    assert len(got) == 24
+    assert all(v == (0, 0, 0, True) for k, v in got.items() if k[0] != "b/one.json")
+    assert got[("b/one.json", "not_null", "user_id")] == (1, 1, 1, False)
+    assert got[("b/one.json", "in_range", "price")] == (1, 0, 1, False)
+    assert got[("b/one.json", "fresh", "timestamp")] == (1, 0, 1, False)
+    assert got[("b/one.json", "in_set", "event_type")] == (1, 1, 0, True)
