@@ -153,7 +153,8 @@ def _verified(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.join(one, "a")
         .join(other, ["b", "fragment"])
-        .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), shared.alias("shared"))
+        .select("a", "b", "fragment", (F.col("n_a") + F.col("n_b")).alias("total"), shared.alias("shared"))
+        .distinct()  # a text may have been read twice if its doc_id repeats
         .groupBy("a", "b")
         .agg(F.sum("shared").alias("shared"), F.first("total").alias("total"))
         .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared")))
@@ -194,25 +195,32 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     )
     index = spark.read.parquet(f"{folder}/index")
 
-    members = index.select("node").distinct().join(profile.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    (
-        texts.join(members.select("doc_id"), "doc_id", "left_semi")
-        .mapInArrow(_segments(words, order), "node bigint, n_grams bigint, fragment bigint, members array<bigint>")
-        .dropDuplicates(["node", "fragment"])
-        .write.parquet(f"{folder}/segments")
-    )
-    segments = spark.read.parquet(f"{folder}/segments")
-
     # Two sets share nothing before the first n-gram they share, which bounds their overlap.
     near_enough = f"{100 + percent} * least(x.n_grams - x.place, y.n_grams - y.place) >= {percent} * (x.n_grams + y.n_grams)"
     hubs = index.groupBy("key").agg(F.min_by(F.struct("node", "n_grams", "place"), F.struct("place", "node")).alias("hub")).select("key", "hub.*")
-    first = (
+    (
         index.alias("x")
         .join(hubs.alias("y"), "key")
         .where(f"x.node <> y.node AND {near_enough}")
         .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
+        .distinct()
+        .write.parquet(f"{folder}/first")
     )
-    _verified(first.distinct(), segments, percent).write.parquet(f"{folder}/links/step=0")
+    first = spark.read.parquet(f"{folder}/first")
+
+    # Only nodes that some pair may link need their whole sets: those compared first, and partners of any others.
+    compared = first.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    others = index.join(compared, "node", "left_anti").alias("x").join(index.alias("y"), "key").where(f"x.node <> y.node AND {near_enough}")
+    needed = compared.unionByName(others.select(F.explode(F.array("x.node", "y.node")).alias("node"))).distinct()
+    members = needed.join(profile.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    (
+        texts.join(members.select("doc_id"), "doc_id", "left_semi")
+        .mapInArrow(_segments(words, order), "node bigint, n_grams bigint, fragment bigint, members array<bigint>")
+        .write.parquet(f"{folder}/segments")
+    )
+    segments = spark.read.parquet(f"{folder}/segments")
+
+    _verified(first, segments, percent).write.parquet(f"{folder}/links/step=0")
     near = connected_components(spark.read.parquet(f"{folder}/links/step=0"))
     placed = index.join(near, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
