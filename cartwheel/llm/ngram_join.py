@@ -135,33 +135,40 @@ def _segments(words: int, order):
             nodes, sizes, fragments, members = [], [], [], []
             for grams in ngram_sets(batch.column("text"), words):
                 keys = places(order.value, grams)
-                numbers, starts = np.unique(fragments_of(order.value, keys), return_index=True)
-                nodes += [_class_id(grams)] * len(numbers)
-                sizes += [len(grams)] * len(numbers)
-                fragments += numbers.tolist()
-                members += np.split(keys.view(np.int64), starts[1:]) if len(keys) else []
+                bounds = np.searchsorted(fragments_of(order.value, keys), np.arange(1, FRAGMENTS))
+                nodes += [_class_id(grams)] * FRAGMENTS
+                sizes += [len(grams)] * FRAGMENTS
+                fragments += range(FRAGMENTS)
+                members += np.split(keys.view(np.int64), bounds)
             yield _rows(node=nodes, n_grams=sizes, fragment=fragments, members=pa.array(members, pa.list_(pa.int64())))
 
     return run
 
 
-def _verified(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose overlap, summed over all fragments, reaches the threshold."""
-    one = segments.select(F.col("node").alias("a"), "fragment", F.col("members").alias("members_a"), F.col("n_grams").alias("n_a"))
-    other = segments.select(F.col("node").alias("b"), "fragment", F.col("members").alias("members_b"), F.col("n_grams").alias("n_b"))
-    shared = F.size(F.array_intersect("members_a", "members_b"))
+def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    """For each pair (a, b) and fragment the n-grams shared there and in all there, and the sizes of both whole sets."""
+    side = lambda x: segments.select(F.col("node").alias(x), "fragment", F.col("members").alias(f"in_{x}"), F.col("n_grams").alias(f"n_{x}"))
     return (
-        pairs.join(one, "a")
-        .join(other, ["b", "fragment"])
-        .select("a", "b", "fragment", (F.col("n_a") + F.col("n_b")).alias("total"), shared.alias("shared"))
+        pairs.join(side("a"), "a")
+        .join(side("b"), ["b", "fragment"])
+        .selectExpr("a", "b", "fragment", "n_a + n_b AS total", "size(in_a) + size(in_b) AS here", "size(array_intersect(in_a, in_b)) AS shared")
         .distinct()  # a text may have been read twice if its doc_id repeats
-        .groupBy("a", "b")
-        .agg(F.sum("shared").alias("shared"), F.first("total").alias("total"))
-        .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared")))
-        .select("a", "b")
     )
 
 
+def _verified(pairs: DataFrame, segments: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Those pairs (a, b) whose overlap, summed over all fragments, reaches the threshold.
+
+    One fragment is counted first: where the sets differ there by more than
+    similar sets may differ in all, the other fragments are not read.
+    """
+    differ = f"{100 + percent} * (here - 2 * shared) <= {100 - percent} * total"
+    _overlaps(pairs, segments.where(f"fragment = {FRAGMENTS // 2}")).where(differ).select("a", "b").write.parquet(folder)
+    overlaps = _overlaps(pairs.sparkSession.read.parquet(folder), segments).groupBy("a", "b")
+    counted = overlaps.agg(F.sum("shared").alias("shared"), F.first("total").alias("total"))
+    return counted.where(f"100 * shared >= {percent} * (total - shared)").select("a", "b")
+
+
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """The component of every row of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -220,7 +227,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     )
     segments = spark.read.parquet(f"{folder}/segments")
 
-    _verified(first, segments, percent).write.parquet(f"{folder}/links/step=0")
+    _verified(first, segments, percent, f"{folder}/alike/0").write.parquet(f"{folder}/links/step=0")
     near = connected_components(spark.read.parquet(f"{folder}/links/step=0"))
     placed = index.join(near, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
@@ -232,7 +239,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    _verified(pairs, segments, percent).write.parquet(f"{folder}/links/step=1")
+    _verified(pairs, segments, percent, f"{folder}/alike/1").write.parquet(f"{folder}/links/step=1")
     roots = connected_components(spark.read.parquet(f"{folder}/links"))
 
     rows = profile.where("counts IS NULL")
