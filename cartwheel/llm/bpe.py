@@ -13,7 +13,7 @@ import os
 import unicodedata
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from cartwheel.llm.lexicon import Lexicon, compile_lexicon
 from cartwheel.plans.workspace import filesystem_of, work_dir
 
 #: Words in the lexicon, and encoded words that a task keeps at hand.
-LEXICON_WORDS, KEPT_WORDS = 100_000, 300_000
+LEXICON_WORDS, KEPT_WORDS = 100_000, 600_000
 #: Characters of text that are encoded together.
 CHUNK = 4 << 20
 
@@ -119,6 +119,11 @@ def split_words(text: str) -> list[str]:
     return text.lower().split()
 
 
+def as_bytes(ids: Sequence[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit numbers."""
+    return np.asarray(ids, "<u4").tobytes()
+
+
 class Encoder:
     """Token ids of words, in some form that the caller wants, kept for the words seen last."""
 
@@ -126,17 +131,28 @@ class Encoder:
         self.table, self.form, self.lexicon, self.kept = table, form, lexicon, {}
 
     def _pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        pieces, owners = [], []
-        for i, word in enumerate(words):
+        """Token ids of words one after another, and the count of each; a piece that several words have is merged once."""
+        numbers: dict[str, int] = {}
+        pieces, sizes = [], []
+        number = lambda piece: numbers.setdefault(piece, len(numbers))
+        for word in words:
             if word.isalpha():
-                pieces.append(word.encode("utf-8", "replace"))
-                owners.append(i)
+                pieces.append(number(word))
+                sizes.append(1)
+            elif word[-1] in ".,;:!?" and word[:-1].isalpha():
+                pieces += (number(word[:-1]), number(word[-1]))
+                sizes.append(2)
             else:
                 found = _PIECES.findall(word)
-                pieces += [piece.encode("utf-8", "replace") for piece in found]
-                owners += [i] * len(found)
-        ids, counts = merge_words(pieces, self.table)
-        return ids, np.bincount(np.array(owners, np.int64), counts, len(words)).astype(np.int64)
+                pieces += map(number, found)
+                sizes.append(len(found))
+        ids, counts = merge_words([piece.encode("utf-8", "replace") for piece in numbers], self.table)
+        chosen = np.array(pieces, np.int64)
+        lengths, starts = counts[chosen], (np.cumsum(counts) - counts)[chosen]
+        ends = np.cumsum(lengths)
+        ids = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
+        owner = np.repeat(np.arange(len(words)), sizes)
+        return ids, np.bincount(owner, lengths, len(words)).astype(np.int64)
 
     def learn(self, words: set[str]) -> None:
         """Encode the words that are not at hand."""
@@ -153,11 +169,13 @@ class Encoder:
                 self.kept[new[i]] = self.form(self.lexicon.outputs[first:last].tolist())
             new = [new[i] for i in np.flatnonzero(numbers < 0)]
         ids, counts = self._pieces(new)
-        ids, ends = ids.tolist(), np.cumsum(counts).tolist()
-        first = 0
-        for word, last in zip(new, ends):
-            self.kept[word] = self.form(ids[first:last])
-            first = last
+        ends = np.cumsum(counts)
+        if self.form is as_bytes:
+            data, bounds = as_bytes(ids), [0, *(4 * ends).tolist()]
+            self.kept.update(zip(new, map(data.__getitem__, map(slice, bounds, bounds[1:]))))
+            return
+        ids, bounds = ids.tolist(), [0, *ends.tolist()]
+        self.kept.update(zip(new, map(self.form, map(ids.__getitem__, map(slice, bounds, bounds[1:])))))
 
     def encode(self, texts: list[str]) -> Iterator[list]:
         """For each text the forms of its words, in order."""

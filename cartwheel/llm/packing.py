@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cartwheel.llm.bpe import Encoder, vocabulary
+from cartwheel.llm.bpe import Encoder, as_bytes, vocabulary
 
 #: Cost of a sequence end inside a document and inside a sentence, in tokens of padding.
 CUT_DOCUMENT, CUT_SENTENCE = 1, 16
@@ -79,7 +79,7 @@ def _pack(shared, size: int, end_id: int, with_ids: bool):
         table = shared.value
         closes_sentence = np.array([bool(re.search(r"[.!?][\"')\]]*</w>$", token)) for token in table["tokens"]])
         end = np.array([end_id], "<u4").tobytes()
-        encoder = Encoder(table, lambda ids: np.array(ids, "<u4").tobytes())
+        encoder = Encoder(table, as_bytes)
         sequence = TaskContext.get().partitionId() << 40
 
         def packed(doc_ids: list, encoded: list[bytes]) -> pa.RecordBatch:
