@@ -180,8 +180,8 @@ def log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     often = np.unique(np.array([END.view(np.int64), *(row.word for row in top if row.word is not None)], np.int64).view(np.uint64))
     parts = max(1, -(-(top[0].n if top else 0) // PARTITION_TOKENS))
 
-    rows.mapInArrow(_route(often, parts), ROUTED).write.parquet(folder)
-    routed = spark.read.parquet(folder)
+    rows.mapInArrow(_route(often, parts), ROUTED).write.parquet(f"{folder}/tokens")
+    routed = spark.read.parquet(f"{folder}/tokens")
     counted = sum_arrays(routed.where("part = -2").select(F.col("frequent").alias("counts")), (len(often) + 1) * CONTEXTS)
     counts, by_context = counted[:-CONTEXTS], counted[-CONTEXTS:]
     cell = np.arange(len(counts))
@@ -194,7 +194,8 @@ def log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     before = spark.sparkContext.broadcast((rest, totals.mean(0)))
 
     words = routed.where("part >= 0").select("part", "chunk", "words", "counts", "contexts", "rows").groupBy("part")
-    seated = sum_arrays(words.applyInPandas(_seat(before), "counts binary"), totals.size + 1)
+    words.applyInPandas(_seat(before), "counts binary").write.parquet(f"{folder}/seated")
+    seated = sum_arrays(spark.read.parquet(f"{folder}/seated"), totals.size + 1)
     totals = totals + seated[:-1].reshape(totals.shape)
     per_word = counts.reshape(-1, CONTEXTS).sum(1)
     vocabulary, tokens = int(seated[-1] + (per_word > 0).sum()), int(by_context.sum())
@@ -205,7 +206,7 @@ def log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     sums = words.applyInPandas(_look_up(before, spark.sparkContext.broadcast(model)), SUMS).unionByName(
         frequent.select("chunk", "words", "rows").mapInArrow(_look_up_frequent(table), SUMS)
     )
-    texts = spark.read.parquet(folder).where("part = -1").select("chunk", "doc_ids", "held_out", "counts")
+    texts = spark.read.parquet(f"{folder}/tokens").where("part = -1").select("chunk", "doc_ids", "held_out", "counts")
     columns = "doc_id bigint, held_out boolean, n_tokens bigint, known double, base double, score double"
     found = sums.groupBy("chunk").cogroup(texts.groupBy("chunk")).applyInPandas(_per_document, columns)
     unit = float(np.log10(tokens + 0.1 * (vocabulary + 1)))
