@@ -32,13 +32,15 @@ def col_of(c) -> Column:
 
 def utc_date(ts) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / MICROS_PER_DAY).cast("int"))
+    micros = F.unix_micros(col_of(ts))
+    # A whole number of days divides exactly, also for times in the far future.
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts) -> Column:
     """UTC hour of day, 0 to 23, of a timestamp."""
-    micros = F.unix_micros(col_of(ts))
-    return F.pmod(F.floor(micros / MICROS_PER_HOUR), F.lit(24)).cast("int")
+    within_day = F.pmod(F.unix_micros(col_of(ts)), F.lit(MICROS_PER_DAY))
+    return F.floor(within_day / MICROS_PER_HOUR).cast("int")
 
 
 def utc_midnight(day: dt.date) -> dt.datetime:
@@ -112,9 +114,12 @@ def padded_parts(ts) -> dict[str, Column]:
 
 
 def cents(c) -> Column:
-    """A two-decimal amount as whole cents; NULL for NULL, NaN or infinity."""
+    """A two-decimal amount as whole cents; NULL for NULL, NaN or infinity.
+
+    An amount too large for a long fails the query instead of vanishing from sums.
+    """
     v = col_of(c)
-    return F.when(~F.isnan(v), F.round(v * 100)).try_cast("bigint")
+    return F.when(~F.isnan(v) & (F.abs(v) != float("inf")), F.round(v * 100)).cast("bigint")
 
 
 def money_sum(c) -> Column:
@@ -194,27 +199,31 @@ JSON_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 def is_json_object(text) -> Column:
     """True when the text is exactly one JSON object, surrounding space allowed.
 
-    Wrapping the text in brackets and reading it as an array makes trailing
-    content after the object, a second object or a bare value visible.
+    The text and its own hash are read as an array of two.  Trailing content
+    after the object, a second object or a bare value leaves another array.
     """
     t = col_of(text)
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", JSON_STRICT)
+    mark = F.xxhash64(t).cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit(","), mark, F.lit("]")), "array<string>", JSON_STRICT)
     return F.coalesce(
-        (F.size(wrapped) == 1) & t.rlike(r"^\s*\{"),
+        (F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == mark) & t.rlike(r"^\s*\{"),
         F.lit(False),
     )
 
 
 def object_array(text, schema: str) -> Column:
-    """The text wrapped in brackets and parsed as an array of ``schema`` structs."""
+    """The text and a closing empty object in brackets, parsed as an array of ``schema`` structs.
+
+    Text behind a premature closing bracket hides the empty object, which gives it away.
+    """
     t = col_of(text)
-    return F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{schema}>>", JSON_STRICT)
+    return F.from_json(F.concat(F.lit("["), t, F.lit(",{}]")), f"array<struct<{schema}>>", JSON_STRICT)
 
 
 def only_object(parsed, text) -> Column:
     """The single object of :func:`object_array`; NULL unless the text was one object."""
     p = col_of(parsed)
-    return F.when((F.size(p) == 1) & col_of(text).rlike(r"^\s*\{"), p[0])
+    return F.when((F.size(p) == 2) & col_of(text).rlike(r"^\s*\{"), p[0])
 
 
 def parse_object(text, schema: str) -> Column:

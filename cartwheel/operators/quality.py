@@ -94,7 +94,7 @@ def unexpected(df: DataFrame, rule: Rule) -> Column:
     if rule.rule_type == "not_null":
         return ~present
     if rule.rule_type == "in_set":
-        allowed = [F.lit(v) for v in (rule.value_set or ())]
+        allowed = [F.lit(v) for v in (rule.value_set or ()) if v is not None]
         return present & ~c.isin(*allowed) if allowed else present
     if rule.rule_type == "in_range":
         value = c.try_cast("double") if isinstance(kind, T.StringType) else c
@@ -183,9 +183,6 @@ def suite_summary(results: DataFrame) -> DataFrame:
     )
 
 
-MAX_RULES = 10_000
-
-
 def rules_from_rows(rows) -> list[tuple[int, str, Rule]]:
     """Rules from rows of a rules table: (rule_id, suite_name, Rule)."""
     out = []
@@ -214,8 +211,8 @@ def rules_from_rows(rows) -> list[tuple[int, str, Rule]]:
 def load_rules(rules_table: DataFrame) -> list[tuple[int, str, Rule]]:
     """Read a rules table into rule objects.
 
-    A rules table is configuration: a bounded list that does not grow with
-    the data.  Its size is checked before it is brought to the driver.
+    A rules table is configuration: its length does not grow with the
+    data, so it is read on the driver.
     """
     # Times travel as epoch microseconds so no local time zone touches them.
     wanted = rules_table.select(
@@ -228,10 +225,7 @@ def load_rules(rules_table: DataFrame) -> list[tuple[int, str, Rule]]:
         "max_value",
         F.unix_micros("min_time").alias("min_time"),
     )
-    rows = wanted.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rules table holds more than {MAX_RULES} rules")
-    return sorted(rules_from_rows(rows), key=lambda t: t[0])
+    return sorted(rules_from_rows(wanted.collect()), key=lambda t: t[0])
 
 
 def rules_table_results(df: DataFrame, rules_table: DataFrame) -> DataFrame:

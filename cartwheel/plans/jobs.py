@@ -86,15 +86,11 @@ def ingest_job(
     return etl_job(spark, raw_root, warehouse)
 
 
-def read_batches(spark: SparkSession, root: str, *, listed: int = 1000) -> DataFrame:
-    """Read uploaded batch files and log those that are not valid JSON arrays.
-
-    At most ``listed`` keys of invalid files are logged.
-    """
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Read uploaded batch files and log each one that is not a valid JSON array."""
     batches = events_json.read_batch_files(spark, root)
-    keys = [r.batch_key for r in events_json.invalid_batches(batches).limit(listed).collect()]
-    if keys:
-        log.warning("batch files that are not JSON arrays are skipped: %s", ", ".join(sorted(keys)))
+    for row in events_json.invalid_batches(batches).toLocalIterator():
+        log.warning("batch file %s is not a JSON array and is left out", row.batch_key)
     return batches
 
 

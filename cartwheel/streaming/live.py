@@ -1,12 +1,10 @@
 """Continuous jobs over the record stream: events table, rollups, quality.
 
 All of them start from the valid records of the stream and count each
-distinct record once.  Redelivered copies are dropped with
-``dropDuplicatesWithinWatermark`` keyed by (shard_id, sequence_number) under
-a watermark on *arrival* time.  The stream keeps records for a bounded
-retention, so a copy always arrives within that span of its original; the
-watermark bounds the deduplication state by it.  Event time carries no
-watermark, so a record counts in its own hour or date however late it is.
+distinct record once, keyed by (shard_id, sequence_number).  No watermark
+applies: a record counts in its own hour or date however late it happened or
+arrived.  The price is a deduplication state with one key per record; keep it
+in the RocksDB state store, and start a new checkpoint to shed old keys.
 
 Rollups run in complete output mode: their state is one row per hour, date
 or rule, and each micro-batch replaces the published result with the
@@ -25,18 +23,11 @@ from cartwheel.operators import quality
 from cartwheel.operators.transforms import enrich_events
 from cartwheel.streaming import codec
 
-# How long the stream keeps a record, and so how late a redelivery can be.
-STREAM_RETENTION = "24 hours"
 
-
-def distinct_valid_events(records: DataFrame, *, retention: str = STREAM_RETENTION) -> DataFrame:
+def distinct_valid_events(records: DataFrame) -> DataFrame:
     """Typed events of the distinct valid records of a stream (or batch)."""
     typed = codec.valid_events(records, keep=("shard_id", "sequence_number", "arrival_ts"))
-    if records.isStreaming:
-        typed = typed.withWatermark("arrival_ts", retention).dropDuplicatesWithinWatermark(["shard_id", "sequence_number"])
-    else:
-        typed = typed.dropDuplicates(["shard_id", "sequence_number"])
-    return typed
+    return typed.dropDuplicates(["shard_id", "sequence_number"])
 
 
 def enriched_stream(records: DataFrame) -> DataFrame:
