@@ -7,6 +7,10 @@ those are indexed to find candidates.  The order is then cut into fragments
 shares there, and the counts are summed per pair and compared with the
 threshold.  No task ever needs the whole set of a long document.
 
+Every set also has a parity sketch, a few bits per n-gram.  The bits in which two
+sketches differ are never more than the n-grams in which the sets differ, so most
+pairs that are not similar are found out before any whole set is read.
+
 Documents with equal sets are one node.  Among the nodes that share an indexed
 n-gram, each is first compared with one only: the node with the fewest n-grams
 before it, which in a group of edited copies is the least edited one.  Only
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.arrays import sum_arrays
@@ -33,6 +37,10 @@ from cartwheel.plans.workspace import work_dir
 COUNTERS = 1 << 20
 #: Parts of the global order that are counted apart.
 FRAGMENTS = 8
+#: Bits that mark the documents whose whole sets are needed, as a filter of fixed size; 4 MB when broadcast.
+MARKS = 1 << 25
+#: Bits of one value that Spark's bitmap functions build.
+BITMAP = 1 << 15
 
 
 def ngram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -59,19 +67,29 @@ def _class_id(grams: np.ndarray) -> int:
     return int(mixed(np.sum(mixed(grams + np.uint64(1)), keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of n-grams fell on them, as 64-bit numbers; from two to four bits per n-gram."""
+    size = max(64, 2 << (len(grams) - 1).bit_length()) if len(grams) else 0
+    counts = np.bincount((grams & np.uint64(max(size, 1) - 1)).view(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _profile(words: int):
-    """Per document its n-gram count and class; and one more row per task with the sketch of its n-grams."""
+    """Per document its n-gram count, class and parity sketch; and one more row per task with the frequency sketch of its n-grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            sizes, classes = [], []
+            sizes, classes, parities = [], [], []
             for grams in ngram_sets(batch.column("text"), words):
                 np.add.at(counts, (grams % np.uint64(COUNTERS)).view(np.int64), 1)
                 sizes.append(len(grams))
                 classes.append(_class_id(grams))
-            yield _rows(doc_id=batch.column("doc_id"), n_grams=sizes, node=classes, counts=pa.nulls(len(sizes), pa.binary()))
-        yield _rows(doc_id=pa.nulls(1, pa.int64()), n_grams=[None], node=[None], counts=pa.array([counts.tobytes()], pa.binary()))
+                parities.append(_parity(grams))
+            parity = pa.array(parities, pa.list_(pa.int64()))
+            yield _rows(doc_id=batch.column("doc_id"), n_grams=sizes, node=classes, parity=parity, counts=pa.nulls(len(sizes), pa.binary()))
+        total = pa.array([counts.tobytes()], pa.binary())
+        yield _rows(doc_id=pa.nulls(1, pa.int64()), n_grams=[None], node=[None], parity=pa.nulls(1, pa.list_(pa.int64())), counts=total)
 
     return run
 
@@ -127,46 +145,70 @@ def _index(words: int, percent: int, order):
     return run
 
 
-def _segments(words: int, order):
-    """The n-grams of every set, cut at the bounds of the fragments."""
+def _segments(words: int, order, marks):
+    """The n-grams of every marked set, cut at the bounds of the fragments."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, fragments, members = [], [], [], []
+            batch = batch.filter(pa.array(marks.value[batch.column("mark").to_numpy()]))
+            nodes, fragments, members = [], [], []
             for grams in ngram_sets(batch.column("text"), words):
                 keys = places(order.value, grams)
                 bounds = np.searchsorted(fragments_of(order.value, keys), np.arange(1, FRAGMENTS))
                 nodes += [_class_id(grams)] * FRAGMENTS
-                sizes += [len(grams)] * FRAGMENTS
                 fragments += range(FRAGMENTS)
                 members += np.split(keys.view(np.int64), bounds)
-            yield _rows(node=nodes, n_grams=sizes, fragment=fragments, members=pa.array(members, pa.list_(pa.int64())))
+            doc_ids = np.repeat(batch.column("doc_id").to_numpy(), FRAGMENTS)
+            yield _rows(doc_id=doc_ids, node=nodes, fragment=fragments, members=pa.array(members, pa.list_(pa.int64())))
 
     return run
 
 
-def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """For each pair (a, b) and fragment the n-grams shared there and in all there, and the sizes of both whole sets."""
-    side = lambda x: segments.select(F.col("node").alias(x), "fragment", F.col("members").alias(f"in_{x}"), F.col("n_grams").alias(f"n_{x}"))
+def _marks(doc_ids: DataFrame) -> np.ndarray:
+    """Whether a doc_id falls on each mark."""
+    parts = (
+        doc_ids.select(_mark("doc_id").alias("mark"))
+        .groupBy(F.expr(f"mark div {BITMAP}").alias("part"))
+        .agg(F.bitmap_construct_agg(F.col("mark") % BITMAP).alias("bits"))
+    )
+    marks = np.zeros((MARKS // BITMAP, BITMAP // 8), np.uint8)
+    for part, bits in parts.collect():  # at most MARKS bits
+        marks[part] = np.frombuffer(bits, np.uint8)
+    return np.unpackbits(marks.ravel(), bitorder="little").astype(bool)
+
+
+def _mark(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
+
+
+def _may_link(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose parity sketches do not rule a link out, with the size and a document of both."""
+    side = lambda x: nodes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n_grams", "parity")))
+    # Sizes of sketches are powers of two; the halves of a larger one add up to the smaller size.
+    folded = "if(size({0}) > size({1}), transform(slice({0}, 1, size({1})), (x, i) -> x ^ {0}[i + size({1})]), {0})"
+    a, b = folded.format("parity_a", "parity_b"), folded.format("parity_b", "parity_a")
+    differ = f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (sum, bits) -> sum + bits)"
     return (
         pairs.join(side("a"), "a")
-        .join(side("b"), ["b", "fragment"])
-        .selectExpr("a", "b", "fragment", "n_a + n_b AS total", "size(in_a) + size(in_b) AS here", "size(array_intersect(in_a, in_b)) AS shared")
-        .distinct()  # a text may have been read twice if its doc_id repeats
+        .join(side("b"), "b")
+        .where(f"{100 + percent} * {differ} <= {100 - percent} * (n_grams_a + n_grams_b)")
+        .selectExpr("a", "b", "doc_id_a", "doc_id_b", "n_grams_a + n_grams_b AS total")
     )
 
 
-def _verified(pairs: DataFrame, segments: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Those pairs (a, b) whose overlap, summed over all fragments, reaches the threshold.
-
-    One fragment is counted first: where the sets differ there by more than
-    similar sets may differ in all, the other fragments are not read.
-    """
-    differ = f"{100 + percent} * (here - 2 * shared) <= {100 - percent} * total"
-    _overlaps(pairs, segments.where(f"fragment = {FRAGMENTS // 2}")).where(differ).select("a", "b").write.parquet(folder)
-    overlaps = _overlaps(pairs.sparkSession.read.parquet(folder), segments).groupBy("a", "b")
-    counted = overlaps.agg(F.sum("shared").alias("shared"), F.first("total").alias("total"))
-    return counted.where(f"100 * shared >= {percent} * (total - shared)").select("a", "b")
+def _verified(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """Those pairs whose shared n-grams, counted in each fragment and summed, reach the threshold."""
+    side = lambda x: segments.select(F.col("node").alias(x), F.col("doc_id").alias(f"doc_id_{x}"), "fragment", F.col("members").alias(f"in_{x}"))
+    return (
+        pairs.join(side("a"), ["a", "doc_id_a"])
+        .join(side("b"), ["b", "doc_id_b", "fragment"])
+        .selectExpr("a", "b", "total", "fragment", "size(array_intersect(in_a, in_b)) AS shared")
+        .distinct()  # a text may have been read twice if its doc_id repeats
+        .groupBy("a", "b", "total")
+        .agg(F.sum("shared").alias("shared"))
+        .where(f"100 * shared >= {percent} * (total - shared)")
+        .select("a", "b")
+    )
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -184,13 +226,23 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     folder = work_dir(spark, "ngram-join")
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     docs.select("doc_id", "text").mapInArrow(
-        _profile(words), "doc_id bigint, n_grams bigint, node bigint, counts binary"
+        _profile(words), "doc_id bigint, n_grams bigint, node bigint, parity array<bigint>, counts binary"
     ).write.parquet(f"{folder}/profile")
     profile = spark.read.parquet(f"{folder}/profile")
 
     counts = sum_arrays(profile.where("counts IS NOT NULL").select("counts"), COUNTERS)
     order = spark.sparkContext.broadcast(global_order(counts))
 
+    def write_links(pairs: DataFrame, step: int) -> None:
+        """Compare pairs (a, b) and write those that link; only sets of pairs that may link are read."""
+        _may_link(pairs, spark.read.parquet(f"{folder}/nodes"), percent).write.parquet(f"{folder}/pairs/{step}")
+        left = spark.read.parquet(f"{folder}/pairs/{step}")
+        marks = spark.sparkContext.broadcast(_marks(left.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id"))))
+        texts.withColumn("mark", _mark("doc_id")).mapInArrow(
+            _segments(words, order, marks), "doc_id bigint, node bigint, fragment bigint, members array<bigint>"
+        ).write.parquet(f"{folder}/segments/{step}")
+        _verified(left, spark.read.parquet(f"{folder}/segments/{step}"), percent).write.parquet(f"{folder}/links/step={step}")
+
     same_key = Window.partitionBy("key")
     (
         texts.mapInArrow(_index(words, percent, order), "key bigint, node bigint, n_grams bigint, place bigint")
@@ -201,33 +253,26 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         .write.parquet(f"{folder}/index")
     )
     index = spark.read.parquet(f"{folder}/index")
+    (
+        profile.where("doc_id IS NOT NULL")
+        .join(index.select("node").distinct(), "node", "left_semi")
+        .groupBy("node", "n_grams")
+        .agg(F.min(F.struct("doc_id", "parity")).alias("one"))
+        .select("node", "n_grams", "one.*")
+        .write.parquet(f"{folder}/nodes")
+    )
 
     # Two sets share nothing before the first n-gram they share, which bounds their overlap.
     near_enough = f"{100 + percent} * least(x.n_grams - x.place, y.n_grams - y.place) >= {percent} * (x.n_grams + y.n_grams)"
     hubs = index.groupBy("key").agg(F.min_by(F.struct("node", "n_grams", "place"), F.struct("place", "node")).alias("hub")).select("key", "hub.*")
-    (
+    first = (
         index.alias("x")
         .join(hubs.alias("y"), "key")
         .where(f"x.node <> y.node AND {near_enough}")
         .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
         .distinct()
-        .write.parquet(f"{folder}/first")
     )
-    first = spark.read.parquet(f"{folder}/first")
-
-    # Only nodes that some pair may link need their whole sets: those compared first, and partners of any others.
-    compared = first.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    others = index.join(compared, "node", "left_anti").alias("x").join(index.alias("y"), "key").where(f"x.node <> y.node AND {near_enough}")
-    needed = compared.unionByName(others.select(F.explode(F.array("x.node", "y.node")).alias("node"))).distinct()
-    members = needed.join(profile.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    (
-        texts.join(members.select("doc_id"), "doc_id", "left_semi")
-        .mapInArrow(_segments(words, order), "node bigint, n_grams bigint, fragment bigint, members array<bigint>")
-        .write.parquet(f"{folder}/segments")
-    )
-    segments = spark.read.parquet(f"{folder}/segments")
-
-    _verified(first, segments, percent, f"{folder}/alike/0").write.parquet(f"{folder}/links/step=0")
+    write_links(first, 0)
     near = connected_components(spark.read.parquet(f"{folder}/links/step=0"))
     placed = index.join(near, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
@@ -239,7 +284,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    _verified(pairs, segments, percent, f"{folder}/alike/1").write.parquet(f"{folder}/links/step=1")
+    write_links(pairs, 1)
     roots = connected_components(spark.read.parquet(f"{folder}/links"))
 
     rows = profile.where("counts IS NULL")
