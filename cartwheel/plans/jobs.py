@@ -11,7 +11,9 @@ Nothing reaches the warehouse before the gate passes.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -63,27 +65,60 @@ def load_enriched(
         }
         counts = load_tables(tables, warehouse, replace_dates=replace_dates)
     finally:
-        remove_own_folder(stage)
+        try:
+            remove_own_folder(stage)
+        except Exception:  # the tables are loaded, so the job must not fail and be run again
+            log.warning("could not remove the staged events in %s", stage, exc_info=True)
     return row_counts(spark, counts)
 
 
-def etl_job(spark: SparkSession, raw_root: str, warehouse: Warehouse, *, replace_dates: bool = False) -> DataFrame:
-    """Run the batch job over a raw zone into a warehouse; return row counts."""
-    events = transforms.enrich_events(events_json.scan_json_events(spark, raw_root))
+def _shifted(date: dt.date | None, days: int) -> dt.date | None:
+    """``date`` moved by some days, but not past the first or last date there is."""
+    try:
+        return date and date + dt.timedelta(days)
+    except OverflowError:
+        return date
+
+
+def etl_job(
+    spark: SparkSession, raw_root: str, warehouse: Warehouse, *, replace_dates: bool = False, first_date=None, last_date=None
+) -> DataFrame:
+    """Run the batch job over a raw zone into a warehouse; return row counts.
+
+    ``first_date`` and ``last_date`` limit the run to events of those UTC dates.
+    Folders follow the local time of an event, so those of a day before and
+    after are read as well.
+    """
+    first, last = (date and C.as_date(date) for date in (first_date, last_date))
+    events = transforms.enrich_events(
+        events_json.scan_json_events(spark, raw_root, first_date=_shifted(first, -1), last_date=_shifted(last, 1))
+    )
+    if first:
+        events = events.where(F.col("date") >= F.lit(first))
+    if last:
+        events = events.where(F.col("date") <= F.lit(last))
     return load_enriched(spark, events, warehouse, replace_dates=replace_dates)
 
 
 def ingest_job(
     spark: SparkSession, records: DataFrame, raw_root: str, reject_root: str, warehouse: Warehouse
 ) -> DataFrame:
-    """Land stream records into the raw zone, then run the batch job over it.
+    """Land stream records into the raw zone, then load the dates that they touch.
 
-    An empty input fails before anything is landed or loaded.
+    Those dates are replaced in the warehouse, so earlier records stay and
+    none is loaded twice.  Each run keeps its rejects in a folder of its own.
+    An empty input fails before anything is landed; one without a valid record
+    fails once its rejects are written.
     """
     if records.isEmpty():
         raise quality.EmptyInputError("No records found in dataset")
-    landing.land_batch(records, raw_root, reject_root)
-    return etl_job(spark, raw_root, warehouse)
+    landed = landing.land_batch(records, raw_root, reject_root, batch_id=f"ingest-{uuid.uuid4().hex}")
+    if not landed["landed"]:
+        raise quality.EmptyInputError(f"none of {landed['rejected']} records is valid; see {reject_root}")
+    first, last = (dt.date.fromisoformat(landed[end]) for end in ("first_date", "last_date"))
+    return etl_job(
+        spark, raw_root, warehouse, replace_dates=True, first_date=_shifted(first, -1), last_date=_shifted(last, 1)
+    )
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +146,7 @@ def batch_suite_results(batches: DataFrame, rules=None) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, events: DataFrame, warehouse: Warehouse, *, as_of=None) -> DataFrame:
-    """Run the seven reports over an events table and publish each as a table.
+    """Run the seven reports over an events table and publish each as a table, in place of the one before.
 
     Returns (report_name, row_count) per published report.
     """
@@ -124,7 +159,7 @@ def publish_reports(spark: SparkSession, events: DataFrame, warehouse: Warehouse
         "hourly_traffic": reports.hourly_traffic(events, as_of=as_of),
         "funnel_summary": reports.funnel_summary(reports.session_funnel(events, as_of=as_of)),
     }
-    counts = load_tables(outputs, warehouse)
+    counts = load_tables(outputs, warehouse, replace=True)
     return spark.createDataFrame(list(counts.items()), "report_name string, row_count bigint")
 
 

@@ -36,6 +36,8 @@ def filesystem_of(uri: str):
 
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
+    if uri.startswith("s3a://"):  # Hadoop's name for the scheme
+        uri = "s3://" + uri[len("s3a://"):]
     if "://" not in uri:
         return fs.LocalFileSystem(), uri
     return fs.FileSystem.from_uri(uri)

@@ -56,6 +56,8 @@ def _writer(root: str, mtime_column: bool):
         uri = root
         if uri.startswith("file:") and not uri.startswith("file://"):
             uri = "file://" + uri[len("file:"):]
+        if uri.startswith("s3a://"):  # Hadoop's name for the scheme
+            uri = "s3://" + uri[len("s3a://"):]
         if "://" in uri:
             filesystem, base = fs.FileSystem.from_uri(uri)
         else:

@@ -36,6 +36,9 @@ class Warehouse:
     def replace_dates(self, table: str, df: DataFrame) -> None:
         raise NotImplementedError(f"{type(self).__name__} cannot replace dates")
 
+    def replace(self, table: str, df: DataFrame) -> None:
+        raise NotImplementedError
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         raise NotImplementedError
 
@@ -63,6 +66,10 @@ class JdbcWarehouse(Warehouse):
     def append(self, table: str, df: DataFrame) -> None:
         self._writer(df, table).mode("append").save()
 
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Replace the table's rows and keep its definition."""
+        self._writer(df, table).option("truncate", True).mode("overwrite").save()
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         r = spark.read.format("jdbc").option("url", self.url).option("dbtable", self.qualified(table))
         for k, v in self.options.items():
@@ -101,13 +108,22 @@ class FileWarehouse(Warehouse):
             .save(self.location(table))
         )
 
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Replace the whole table, without date folders: for small tables such as reports."""
+        df.write.format(self.fmt).mode("overwrite").save(self.location(table))
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.format(self.fmt).load(self.location(table))
 
 
-def load_tables(tables: dict[str, DataFrame], warehouse: Warehouse, *, replace_dates: bool = False) -> dict[str, int]:
+def load_tables(
+    tables: dict[str, DataFrame], warehouse: Warehouse, *, replace_dates: bool = False, replace: bool = False
+) -> dict[str, int]:
     """Write each table in turn and return the rows written to each.
 
+    Rows are appended, unless the dates they have, or the whole tables, are
+    to be replaced.
+
     Rows are counted by an observation on the write itself, so no second job
     reads the data again.
     """
@@ -115,7 +131,9 @@ def load_tables(tables: dict[str, DataFrame], warehouse: Warehouse, *, replace_d
     for name, df in tables.items():
         seen = Observation(f"loaded_{name}")
         observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        if replace_dates:
+        if replace:
+            warehouse.replace(name, observed)
+        elif replace_dates:
             warehouse.replace_dates(name, observed)
         else:
             warehouse.append(name, observed)

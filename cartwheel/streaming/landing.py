@@ -32,7 +32,10 @@ def landing_objects(valid: DataFrame) -> DataFrame:
 
 
 def land_batch(records: DataFrame, root: str, reject_root: str, *, batch_id: int | str = "backfill") -> dict:
-    """Land one batch of stream records; return counts of objects and rejects written.
+    """Land one batch of stream records.
+
+    Returns how many objects and rejects were written, and the first and last
+    date of the folders landed in, as text (None if nothing landed).
 
     Landing is a map over the records with no shuffle: a redelivered copy
     writes the same bytes to the same object name, so copies collapse in the
@@ -40,7 +43,12 @@ def land_batch(records: DataFrame, root: str, reject_root: str, *, batch_id: int
     written to ``reject_root/batch=<batch_id>``, replaced when a batch is
     replayed.
     """
-    landed = raw_zone.write_objects(landing_objects(codec.valid_records(records)), root).count()
+    folder_date = F.regexp_replace(F.col("path"), r"^year=(\d+)/month=(\d+)/day=(\d+)/.*$", "$1-$2-$3")
+    landed = (
+        raw_zone.write_objects(landing_objects(codec.valid_records(records)), root)
+        .agg(F.count(F.lit(1)).alias("landed"), F.min(folder_date).alias("first_date"), F.max(folder_date).alias("last_date"))
+        .first()
+    )
     rejects = codec.invalid_records(records).select(
         "shard_id", "sequence_number", "reason", "arrival_ts", "data"
     )
@@ -48,7 +56,7 @@ def land_batch(records: DataFrame, root: str, reject_root: str, *, batch_id: int
     rejects.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").json(
         f"{reject_root.rstrip('/')}/batch={batch_id}"
     )
-    return {"landed": landed, "rejected": int(seen.get.get("rows", 0))}
+    return {**landed.asDict(), "rejected": int(seen.get.get("rows", 0))}
 
 
 def read_records_stream(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
