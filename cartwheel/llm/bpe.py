@@ -12,7 +12,7 @@ import json
 import os
 import unicodedata
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -50,7 +50,7 @@ def vocabulary(path: str) -> dict:
     letters = [chr(b) if b in printable else chr(next(others)) for b in range(256)]
     keys = np.array([ids[a] << 16 | ids[b] for a, b in merges], np.int64)
     order = np.argsort(keys, kind="stable")
-    return {
+    table = {
         "tokens": tokens,
         "inner": np.array([ids[c] for c in letters], np.int64),
         "final": np.array([ids[c + "</w>"] for c in letters], np.int64),
@@ -58,6 +58,10 @@ def vocabulary(path: str) -> dict:
         "ranks": order,
         "merged": np.array([ids[a + b] for a, b in merges], np.int64),
     }
+    # Ranks of two neighbouring bytes, inside a word and at its end.
+    seconds = np.stack([table["inner"], table["final"]])
+    table["byte_ranks"] = _pair_ranks(table["inner"][None, :, None], seconds[:, None, :], table)
+    return table
 
 
 def _pair_ranks(left: np.ndarray, right: np.ndarray, table: dict) -> np.ndarray:
@@ -76,7 +80,9 @@ def merge_words(words: list[bytes], table: dict) -> tuple[np.ndarray, np.ndarray
     ids, word = table["inner"][data], np.repeat(np.arange(len(words)), lengths)
     last = np.cumsum(lengths) - 1
     ids[last] = table["final"][data[last]]
-    rank = _pair_ranks(ids[:-1], ids[1:], table)
+    closing = np.zeros(len(data), np.int64)
+    closing[last] = 1
+    rank = table["byte_ranks"][closing[1:], data[:-1], data[1:]]
     rank[last[:-1]] = _ABSENT  # no pair spans two words
     rank = np.append(rank, _ABSENT)
     done: list[tuple[np.ndarray, np.ndarray]] = []
@@ -132,9 +138,10 @@ class Encoder:
 
     def _pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of words one after another, and the count of each; a piece that several words have is merged once."""
-        numbers: dict[str, int] = {}
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        number = numbers.__getitem__
         pieces, sizes = [], []
-        number = lambda piece: numbers.setdefault(piece, len(numbers))
         for word in words:
             if word.isalpha():
                 pieces.append(number(word))

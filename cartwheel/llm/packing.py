@@ -33,13 +33,20 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, size: int) -> np.ndar
     may end a sequence, at their penalty.  Sequences are padded to ``size``,
     except those whose length is a power of two.
     """
-    exact: list[list[int]] = [[] for _ in places]  # starts from which a sequence to here needs no padding
+    # Starts from which a sequence to a place needs no padding, for one place after another.
+    number = np.full(places[-1] + 1, -1, np.int32)
+    number[places] = np.arange(len(places))
+    hits, starts = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
     power = 1
     while power <= size:
-        start = np.searchsorted(places, places - power)
-        for i in np.flatnonzero(places[start] == places - power):
-            exact[i].append(int(start[i]))
+        later = np.arange(np.searchsorted(places, power), len(places))
+        found = number[places[later] - power]
+        hits.append(later[found >= 0])
+        starts.append(found[found >= 0])
         power *= 2
+    hit = np.concatenate(hits)
+    exact = np.concatenate(starts)[np.argsort(hit, kind="stable")].tolist()
+    until = np.cumsum(np.bincount(hit, minlength=len(places))).tolist()
     at, penalty = places.tolist(), penalties.tolist()
     cost, source = [0] * len(at), [0] * len(at)
     window: deque[tuple[int, int]] = deque([(0, 0)])  # (cost before padding, start), rising in both
@@ -48,7 +55,7 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, size: int) -> np.ndar
         while at[window[0][1]] < here - size:
             window.popleft()
         best, start = window[0][0] + size - here, window[0][1]
-        for j in exact[i]:
+        for j in exact[until[i - 1] : until[i]]:
             if cost[j] < best:
                 best, start = cost[j], j
         cost[i], source[i] = best + penalty[i], start
@@ -64,14 +71,18 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, size: int) -> np.ndar
 
 def _cut_places(ids: np.ndarray, ends: np.ndarray, closes_sentence: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Where sequences may end, and at what penalty; long sentences get places inside."""
-    sentences = np.flatnonzero(closes_sentence[ids]) + 1
-    natural = np.unique(np.concatenate([[0], sentences, ends]))
-    gaps = np.diff(natural)
-    inner = [np.arange(natural[i] + size, natural[i + 1], size) for i in np.flatnonzero(gaps > size)]
-    places = np.unique(np.concatenate([natural, *inner]))
-    penalties = np.where(np.isin(places, natural, assume_unique=True), CUT_DOCUMENT, CUT_SENTENCE)
-    penalties[np.isin(places, ends)] = 0
-    return places, penalties
+    penalties = np.zeros(len(ids) + 1, np.int64)
+    penalties[1:][closes_sentence[ids]] = CUT_DOCUMENT
+    cut = penalties > 0
+    cut[0], cut[ends] = True, True
+    penalties[ends] = 0
+    places = np.flatnonzero(cut)
+    gaps = np.diff(places)
+    for i in np.flatnonzero(gaps > size):
+        inner = np.arange(places[i] + size, places[i + 1], size)
+        cut[inner], penalties[inner] = True, CUT_SENTENCE
+    places = np.flatnonzero(cut)
+    return places, penalties[places]
 
 
 def _pack(shared, size: int, end_id: int, with_ids: bool):
