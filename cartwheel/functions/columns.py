@@ -212,18 +212,21 @@ def is_json_object(text) -> Column:
 
 
 def object_array(text, schema: str) -> Column:
-    """The text and a closing empty object in brackets, parsed as an array of ``schema`` structs.
+    """The text and a closing object in brackets, parsed as an array of ``schema`` structs.
 
-    Text behind a premature closing bracket hides the empty object, which gives it away.
+    The closing object holds the text's own hash in an added field ``_end``, which
+    no text can supply: content behind a premature closing bracket hides it.
     """
     t = col_of(text)
-    return F.from_json(F.concat(F.lit("["), t, F.lit(",{}]")), f"array<struct<{schema}>>", JSON_STRICT)
+    end = F.concat(F.lit(',{"_end":"'), F.xxhash64(t).cast("string"), F.lit('"}]'))
+    return F.from_json(F.concat(F.lit("["), t, end), f"array<struct<{schema}, _end: string>>", JSON_STRICT)
 
 
 def only_object(parsed, text) -> Column:
     """The single object of :func:`object_array`; NULL unless the text was one object."""
-    p = col_of(parsed)
-    return F.when((F.size(p) == 2) & col_of(text).rlike(r"^\s*\{"), p[0])
+    p, t = col_of(parsed), col_of(text)
+    closed = F.get(p, F.lit(1))["_end"] == F.xxhash64(t).cast("string")
+    return F.when((F.size(p) == 2) & closed & t.rlike(r"^\s*\{"), p[0].dropFields("_end"))
 
 
 def parse_object(text, schema: str) -> Column:

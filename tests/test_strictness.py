@@ -17,6 +17,7 @@ from cartwheel.operators.quality import Rule, suite_results
         ('{"a":1}] junk', False),
         ('{"a":1},{"b":2}', False),
         ('{"a":1},"1"] junk', False),
+        ('{"a":1},{}] junk', False),
         ("[1]", False),
         ('{"a":', False),
         (None, False),
@@ -25,7 +26,7 @@ from cartwheel.operators.quality import Rule, suite_results
 def test_one_json_object(spark, text, valid):
     row = spark.createDataFrame([(text,)], "t string").select(C.is_json_object("t"), C.parse_object("t", "a string").isNotNull()).first()
     assert row[0] is valid
-    assert row[1] is valid or text == '{"a":1},"1"] junk'
+    assert row[1] is valid
 
 
 def test_last_microsecond_of_the_calendar_keeps_its_day(spark):
