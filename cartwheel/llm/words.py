@@ -47,20 +47,28 @@ def text_slices(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int
         start = stop
 
 
-def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITE_SPACE, first: int | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in text order, or of its ``first`` bytes, and the offsets of each text's words."""
+def word_starts(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and where each word starts."""
     inside = ~gaps[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
     opens[heads] = inside[heads]
-    starts = np.flatnonzero(opens)
+    return inside, np.flatnonzero(opens)
+
+
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITE_SPACE, first: int | None = None, alike: np.ndarray = LOWER
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in text order, or of its ``first`` bytes, and the offsets of each text's words.
+
+    ``alike`` says as what each byte counts; by default A-Z count as a-z.
+    """
+    inside, starts = word_starts(data, offsets, gaps)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.empty(0, np.uint64), bounds
-    letters = LOWER[data[inside]]
+    letters = alike[data[inside]]
     begins = np.cumsum(inside)[starts] - 1
     lengths = np.diff(np.append(begins, len(letters)))
     powers = np.cumprod(np.full(int(lengths.max()), _BASE, np.uint64))

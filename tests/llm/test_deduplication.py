@@ -10,7 +10,7 @@ import pytest
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.exact_dedup import exact_duplicates
 from cartwheel.llm.ngram_join import similar_documents
-from cartwheel.llm.passage_dedup import chunks, remove_repeated_passages
+from cartwheel.llm.passage_dedup import LEAST_WORDS, remove_repeated_passages
 
 SCHEMA = "doc_id bigint, text string, digest string, node int"  # the last two clash with internal names
 
@@ -85,9 +85,25 @@ def test_shared_passage_stays_once_and_clean_texts_stay_whole(spark):
     assert found[2].removed_chars == len(passage) + 1 and found[2].row == "b"
 
 
-def test_chunks_cover_the_text():
-    text = "One. Two!\n\nThree? Four. Five. Six.\nSeven"
-    assert "".join(text[a:b] for a, b in chunks(text)) == text
+def test_passages_inside_paragraphs_go_from_their_first_to_their_last_word(spark):
+    """Made-up texts that share runs of words around the least length, against a comparison of all runs."""
+    draw = random.Random(5)
+    words = lambda n: ["".join(draw.choices("abcdeéß", k=7)) + draw.choice(["", "", "", ".", ","]) for _ in range(n)]
+    shared = [words(n) for n in (29, 30, 31, 50, 50, 75)]
+    texts = [[w for p in draw.sample(shared, 3) for w in words(draw.randint(1, 20)) + p] + words(draw.randint(0, 9)) for _ in range(40)]
+    texts += [["ha"] * 100, shared[3] * 3, shared[4] + ["ha"] * 40]
+    seen, wanted = {}, {}
+    for i, text in enumerate(texts):
+        cut = set()
+        for at in range(len(text) - LEAST_WORDS + 1):
+            first = seen.setdefault(tuple(text[at : at + LEAST_WORDS]), (i, at))
+            if first[0] < i or first[1] + LEAST_WORDS <= at:
+                cut.update(range(at, at + LEAST_WORDS))
+        wanted[i] = [w for at, w in enumerate(text) if at not in cut]
+    rows = [(i, draw.choice([" ", "\n"]).join(text)) for i, text in enumerate(texts)]
+    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    assert {i: r.text.split() for i, r in found.items()} == wanted
+    assert all(r.removed_chars == len(rows[i][1]) - len(r.text) for i, r in found.items())
 
 
 @pytest.mark.parametrize("operator", [exact_duplicates, similar_documents, remove_repeated_passages])
