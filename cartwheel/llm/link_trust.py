@@ -1,7 +1,8 @@
 """URL filtering by rules and, where no rule fits, by trust that spreads over links.
 
 Pages that a rule allows make their host a trusted seed, pages that a rule
-blocks a distrusted one.  Trust follows the links between hosts (personalised
+blocks a distrusted one; hosts known from links only are judged by the addresses
+that the links name.  Trust follows the links between hosts (personalised
 PageRank); distrust runs against them, to the hosts that link to bad ones.  A
 host whose distrust exceeds its trust by more than a threshold is blocked.
 """
@@ -40,19 +41,22 @@ def _rule(rules: Rules) -> Column:
     return found
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """(source, target, n) for every link between hosts that both have pages.
+def linked_addresses(pages: DataFrame) -> DataFrame:
+    """(source, host, path, n) for every address on another host that pages of the host ``source`` link to."""
+    address = F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^"'\s>]+)"""), 1)
+    written = pages.where("html LIKE '%//%'").select(F.col("host").alias("source"), F.explode(address).alias("address"))
+    host, path = url_parts(F.concat(F.lit("://"), "address"))
+    written = written.select("source", host.alias("host"), path.alias("path")).where("source <> host AND source <> '' AND host <> ''")
+    return written.groupBy("source", "host", "path").agg(F.count("*").alias("n"))
 
-    Besides hyperlinks, a host is linked both ways with the nearest parent
-    domain that has pages, as the same people run the two.
-    """
-    hosts = pages.where("host <> ''").select("host").distinct()
-    address = F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""), 1)
-    written = pages.where("html LIKE '%//%'").select(F.col("host").alias("source"), F.explode(address).alias("target"))
-    written = written.select("source", ascii_lower("target").alias("target")).where("source <> target AND source <> ''")
-    written = written.groupBy("source", "target").agg(F.count("*").alias("n"))
-    written = written.join(hosts.withColumnRenamed("host", "target"), "target", "left_semi").select("source", "target", "n")
 
+def host_links(hosts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """(source, target, n) for every link between two of ``hosts`` (host).
+
+    Besides hyperlinks, a host is linked both ways with its nearest parent
+    domain among the hosts, as the same people run the two.
+    """
+    written = addresses.select("source", F.col("host").alias("target"), "n")
     domains = "transform(sequence(2, size(split(host, '[.]')) - 1), labels -> substring_index(host, '.', -labels))"
     parents = hosts.where("size(split(host, '[.]')) > 2").select(F.col("host").alias("child"), F.explode(F.expr(domains)).alias("parent"))
     parents = parents.join(hosts.withColumnRenamed("host", "parent"), "parent", "left_semi")
@@ -98,9 +102,14 @@ def judge_urls(pages: DataFrame, rules: Rules, threshold: float = 1.0) -> DataFr
     parted = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
     folder = work_dir(pages.sparkSession, "link-trust")
     read = pages.sparkSession.read.parquet
-    host_links(parted).write.parquet(f"{folder}/links")
+    linked_addresses(parted).write.parquet(f"{folder}/addresses")
+    addresses = read(f"{folder}/addresses")
+    crawled = parted.where("host <> ''").select("host").distinct()
+    host_links(crawled.union(addresses.select("host")).distinct(), addresses).write.parquet(f"{folder}/links")
     judged = parted.select("page_id", "host", "path", _rule(rules).alias("found")).select("page_id", "host", "path", "found.*")
-    judged.where("rule IS NOT NULL AND host <> ''").groupBy("host").agg(
+    others = addresses.select("host", "path").distinct().join(crawled, "host", "left_anti").select("host", _rule(rules).alias("found"))
+    ruled = judged.select("host", "rule", "verdict").unionByName(others.select("host", "found.*"))
+    ruled.where("rule IS NOT NULL AND host <> ''").groupBy("host").agg(
         F.count_if(F.col("verdict") == "allow").alias("trusted"), F.count_if(F.col("verdict") == "block").alias("blocked")
     ).write.parquet(f"{folder}/seeds")
     scores = spread(read(f"{folder}/links"), read(f"{folder}/seeds"))

@@ -55,6 +55,14 @@ def test_urls_without_a_rule_follow_their_links(spark):
     }
 
 
+def test_distrust_comes_from_hosts_without_pages(spark):
+    pages = [(1, "http://fan.test/", "<a href='http://bad.example/ads/1'>b</a>"), (2, "http://other.test/", "<a href='http://bad.example/news'>n</a>")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    verdicts = lambda path: {r.page_id: r.verdict for r in judge_urls(table, [("example", path, "block")]).collect()}
+    assert verdicts("/") == {1: "block", 2: "block"}
+    assert verdicts("/none") == {1: "allow", 2: "allow"}
+
+
 def test_nearest_vectors_match_all_products(spark):
     vectors = [(i, [math.sin(i * j) for j in range(1, 4)]) for i in range(60)] + [(60, [1.0, 1.0, 1.0]), (61, [1.0, 1.0, 1.0]), (62, [2.0])]
     odd = [(70, None), (71, [1.0, None]), (72, [math.nan]), (73, [math.inf]), (None, [1.0])]
