@@ -19,7 +19,9 @@ from cartwheel.plans.workspace import work_dir
 #: (host, path, verdict): a rule fits its host, all subdomains, and paths that begin with its path.
 Rules = Sequence[tuple[str, str, str]]
 
-DAMPING, STEPS = 0.85, 6
+DAMPING = 0.85
+#: Steps between two looks at the change, and the summed change at which trust has settled.
+STEPS, TOLERANCE = 6, 1e-4
 
 
 def ascii_lower(column: Column) -> Column:
@@ -68,23 +70,36 @@ def host_links(hosts: DataFrame, addresses: DataFrame) -> DataFrame:
     return links
 
 
-def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(host, trust, distrust) after STEPS steps of PageRank over ``links`` (source, target, n).
+def spread(links: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
+    """(host, trust, distrust) by PageRank over ``links`` (source, target, n), with working data in ``folder``.
 
     ``seeds`` (host, trusted, blocked) says where the walks start: trust follows
-    the links and distrust runs against them.  Hosts that neither reaches are left out.
+    the links and distrust runs against them.  Hosts that neither reaches are left
+    out.  The steps end when the values have settled and no new host is reached.
     """
+    read = links.sparkSession.read.parquet
     ways = links.selectExpr("'trust' AS kind", "source AS host", "target", "n").unionByName(
         links.selectExpr("'distrust' AS kind", "target AS host", "source AS target", "n")
     )
-    ways = ways.join(ways.groupBy("kind", "host").agg(F.sum("n").alias("whole")), ["kind", "host"])
+    ways.join(ways.groupBy("kind", "host").agg(F.sum("n").alias("whole")), ["kind", "host"]).write.parquet(f"{folder}/ways")
     start = seeds.selectExpr("host", "stack(2, 'trust', trusted, 'distrust', blocked) AS (kind, pages)").where("pages > 0")
     start = start.join(F.broadcast(start.groupBy("kind").agg(F.sum("pages").alias("whole"))), "kind").selectExpr("kind", "host", "pages / whole AS value")
-    state = start
-    for _ in range(STEPS):
-        moved = state.join(ways, ["kind", "host"]).selectExpr("kind", "target AS host", f"{DAMPING}D * value * n / whole AS value")
-        fresh = start.selectExpr("kind", "host", f"{1 - DAMPING}D * value AS value")
-        state = moved.unionByName(fresh).groupBy("kind", "host").agg(F.sum("value").alias("value"))
+    start.write.parquet(f"{folder}/0")
+    ways, start = read(f"{folder}/ways"), read(f"{folder}/0")
+    fresh = start.selectExpr("kind", "host", f"{1 - DAMPING}D * value AS value")
+    before, settled, steps = start, False, 0
+    while not settled:
+        state = before
+        for _ in range(STEPS):
+            moved = state.join(ways, ["kind", "host"]).selectExpr("kind", "target AS host", f"{DAMPING}D * value * n / whole AS value")
+            state = moved.unionByName(fresh).groupBy("kind", "host").agg(F.sum("value").alias("value"))
+        steps += STEPS
+        state.write.parquet(f"{folder}/{steps}")
+        state = read(f"{folder}/{steps}")
+        changes = state.unionByName(before.selectExpr("kind", "host", "-value AS value")).groupBy("kind", "host")
+        changes = changes.agg(F.abs(F.sum("value")).alias("change"), (F.count("*") == 1).alias("new"))
+        settled = changes.agg(F.coalesce(F.sum("change") < TOLERANCE, F.lit(True)) & ~F.coalesce(F.max("new"), F.lit(False))).first()[0]
+        before = state
     value = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0)).alias(kind)
     return state.groupBy("host").agg(value("trust"), value("distrust"))
 
@@ -112,7 +127,7 @@ def judge_urls(pages: DataFrame, rules: Rules, threshold: float = 1.0) -> DataFr
     ruled.where("rule IS NOT NULL AND host <> ''").groupBy("host").agg(
         F.count_if(F.col("verdict") == "allow").alias("trusted"), F.count_if(F.col("verdict") == "block").alias("blocked")
     ).write.parquet(f"{folder}/seeds")
-    scores = spread(read(f"{folder}/links"), read(f"{folder}/seeds"))
+    scores = spread(read(f"{folder}/links"), read(f"{folder}/seeds"), f"{folder}/steps")
     by_links = F.when(F.col("distrust") > threshold * F.col("trust"), "block").otherwise("allow")
     return judged.join(scores, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", by_links).alias("verdict"), "trust", "distrust"

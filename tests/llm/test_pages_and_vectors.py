@@ -63,6 +63,12 @@ def test_distrust_comes_from_hosts_without_pages(spark):
     assert verdicts("/none") == {1: "allow", 2: "allow"}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    pages = [(i, f"http://h{i}.test/", f"<a href='http://h{i - 1}.test/'>next</a>") for i in range(1, 10)] + [(0, "http://h0.test/", "")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.verdict for r in judge_urls(table, [("h0.test", "/", "block")]).collect()} == {"block"}
+
+
 def test_nearest_vectors_match_all_products(spark):
     vectors = [(i, [math.sin(i * j) for j in range(1, 4)]) for i in range(60)] + [(60, [1.0, 1.0, 1.0]), (61, [1.0, 1.0, 1.0]), (62, [2.0])]
     odd = [(70, None), (71, [1.0, None]), (72, [math.nan]), (73, [math.inf]), (None, [1.0])]
