@@ -4,7 +4,9 @@ First pass: every block is judged by itself.  Blocks of menus, footers, forms,
 adverts or comments and blocks made of links are boilerplate; long blocks with
 many stop words are text; the rest, short ones mostly, stays undecided.  Second
 pass: undecided blocks take the label of their nearest decided neighbour.  On a
-page that marks its article, only blocks inside it can be text.
+page that marks its article, only blocks inside it can be text.  An element whose
+name says boilerplate, but which holds the article or all the long text of the
+page, is read like any other.
 """
 
 from __future__ import annotations
@@ -25,12 +27,12 @@ STOP_WORDS = frozenset(
 )
 #: Elements whose whole content is never shown as text.
 _HIDDEN = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|select|textarea|title"
-#: Elements around the main text, and words in class, id or role that mark such parts.
+#: Elements around the main text, and words in class, id or role that mark such parts; has-sidebar or comments-open only tell a state.
 BOILERPLATE_TAGS = frozenset("nav footer header aside form button dialog menu".split())
 BOILERPLATE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|nav(?:igation|bar)?|menu
+    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|nav(?:igation|bar)?|menu
     |breadcrumbs?|sidebar|side-bar|footer|masthead|site-header|page-header|comments?|comment-list|replies|disqus|respond|cookies?|consent|notices?|alert|popup|modal
-    |newsletter|subscribe|signup|share|sharing|social|related|recommended|login|search|complementary|contentinfo|pagination|widget)(?![a-z])""",
+    |newsletter|subscribe|signup|share|sharing|social|related|recommended|login|search|complementary|contentinfo|pagination|widget)(?![a-z]|[-_](?:open|closed|enabled|disabled|active|inactive)(?![a-z]))""",
     re.I | re.X,
 )
 _BLOCKS = frozenset(
@@ -47,17 +49,22 @@ LONG, STOP_DENSITY, LINK_DENSITY = 70, 0.2, 0.5
 
 
 class _Block:
-    __slots__ = ("parts", "linked", "article", "boilerplate", "text")
+    __slots__ = ("parts", "linked", "article", "boilerplate", "named", "text")
 
-    def __init__(self, article: bool, boilerplate: bool):
-        self.parts, self.linked, self.article, self.boilerplate, self.text = [], 0, article, boilerplate, ""
+    def __init__(self, article: bool, boilerplate: bool, named: int | None = None):
+        self.parts, self.linked, self.article, self.boilerplate, self.named, self.text = [], 0, article, boilerplate, named, ""
 
 
-def blocks(html: str) -> list[_Block]:
-    """The blocks of a page in its order, with their text and what surrounds them; empty ones are left out."""
+def blocks(html: str, overruled: frozenset[int] = frozenset()) -> list[_Block]:
+    """The blocks of a page in its order, with their text and what surrounds them; empty ones are left out.
+
+    ``named`` of a block is the place of the element whose name makes it
+    boilerplate; the names of elements at ``overruled`` places do not count.
+    """
     found = [_Block(False, False)]
     skipped, depth = "", 0  # the boilerplate element around this place, and how many of its name are open
     articles = links = at = 0
+    named = None
 
     def add(text: str) -> None:
         if text:
@@ -78,11 +85,12 @@ def blocks(html: str) -> list[_Block]:
         elif skipped == "p" and tag in _BLOCKS or skipped == "head" and tag == "body":
             skipped = ""
         if tag and not closes and not skipped and tag not in ("html", "body", "article", "main", "br", "img", "input", "hr", "meta", "link"):
-            if tag == "head" or tag in BOILERPLATE_TAGS and not (tag == "header" and articles) or BOILERPLATE_NAMES.search(mark["rest"] or ""):
-                skipped, depth = tag, 1
-                found.append(_Block(bool(articles), True))
+            by_tag = tag == "head" or tag in BOILERPLATE_TAGS and not (tag == "header" and articles)
+            if by_tag or BOILERPLATE_NAMES.search(mark["rest"] or "") and at not in overruled:
+                skipped, depth, named = tag, 1, None if by_tag else at
+                found.append(_Block(bool(articles), True, named))
         if tag in _BLOCKS or bool(skipped) != found[-1].boilerplate:
-            found.append(_Block(bool(articles), bool(skipped)))
+            found.append(_Block(bool(articles), bool(skipped), named if skipped else None))
         elif tag == "br":
             add(" ")
     add(html[at:])
@@ -91,21 +99,42 @@ def blocks(html: str) -> list[_Block]:
     return [block for block in found if block.text]
 
 
+def _reads_as_text(block: _Block) -> bool:
+    """Whether a block is long and has many stop words, or stands in the article."""
+    if len(block.text) < LONG or block.linked > LINK_DENSITY * sum(map(len, block.parts)):
+        return False
+    words = [word.strip(".,;:!?\"'()[]#$%&*|-").lower() for word in block.text.split()]
+    return block.article or sum(word in STOP_WORDS for word in words) >= STOP_DENSITY * len(words)
+
+
 def _by_itself(block: _Block) -> bool | None:
     """Whether a block is text, or None if that can't be told without its neighbours."""
     if block.boilerplate or block.linked > LINK_DENSITY * sum(map(len, block.parts)):
         return False
-    if len(block.text) < LONG:
+    return _reads_as_text(block) or None
+
+
+def _misnamed(found: list[_Block]) -> int | None:
+    """The place of an element that is named like boilerplate but holds the article, or all long text of the page."""
+    inside = [block for block in found if block.named is not None and _reads_as_text(block)]
+    if not inside:
         return None
-    words = [word.strip(".,;:!?\"'()[]#$%&*|-").lower() for word in block.text.split()]
-    if sum(word in STOP_WORDS for word in words) >= STOP_DENSITY * len(words) or block.article:
-        return True
-    return None
+    outside = sum(len(block.text) for block in found if not block.boilerplate and _reads_as_text(block))
+    marked = any(block.article and not block.boilerplate for block in found)
+    lengths: dict[int, int] = {}
+    for block in inside:
+        if not outside or block.article and not marked:
+            lengths[block.named] = lengths.get(block.named, 0) + len(block.text)
+    place = max(lengths, key=lengths.get, default=None)
+    return place if place is not None and lengths[place] > outside else None
 
 
 def main_text(html: str | None) -> str:
     """The text blocks of a page, joined by line breaks; empty for an empty page or one without such blocks."""
-    found = blocks(html or "")
+    found, overruled = blocks(html or ""), frozenset()
+    while (place := _misnamed(found)) is not None:
+        overruled |= {place}
+        found = blocks(html, overruled)
     if any(block.article for block in found):
         found = [block for block in found if block.article]
     labels = [_by_itself(block) for block in found]

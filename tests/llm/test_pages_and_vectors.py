@@ -19,6 +19,10 @@ LONG = "This is the kind of long sentence that one finds in the main text of a p
         ("", ""),
         (f"<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>{LONG}<p>A &amp;\n  b<br>c</article><footer>&copy; x</footer>", f"Title\n{LONG}\nA & b c"),
         (f"<body><div class='sidebar'>{LONG}</div><h2>Head</h2><p>{LONG}</p><ul><li><a href=a>{LONG}</a></li></ul><div id=comments><p>{LONG}</p></div>", f"Head\n{LONG}"),
+        (f"<div class='content has-sidebar'><p>{LONG}</p></div><p>{LONG}</p>", f"{LONG}\n{LONG}"),
+        (f"<article class='x'><h1>Title</h1><div class='post comments-open'><p>{LONG}</p><div class=comments>{LONG}</div></div></article>", f"Title\n{LONG}"),
+        (f"<div class='page sidebar'><article><p>{LONG}</p><p>{LONG}</p></article></div><p>{LONG}</p>", f"{LONG}\n{LONG}"),
+        (f"<div class='page widget'><p>{LONG}</p><div class=ad>{LONG}</div></div>", LONG),
         (f"<article><p>{LONG}</p><script>var t='</p>';</script><form><p>Search</p></form><p>End &am", f"{LONG}\nEnd &am"),
     ],
 )
