@@ -184,8 +184,9 @@ def _mark(doc_id: str) -> Column:
 def _may_link(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose parity sketches do not rule a link out, with the size and a document of both."""
     side = lambda x: nodes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n_grams", "parity")))
-    # Sizes of sketches are powers of two; the halves of a larger one add up to the smaller size.
-    folded = "if(size({0}) > size({1}), transform(slice({0}, 1, size({1})), (x, i) -> x ^ {0}[i + size({1})]), {0})"
+    # Sizes of sketches are powers of two; the equal parts of a larger one add up to the smaller size.
+    part = "aggregate(sequence(1, int(size({0}) div size({1})) - 1), x, (sum, k) -> sum ^ {0}[i + k * size({1})])"
+    folded = f"if(size({{0}}) > size({{1}}), transform(slice({{0}}, 1, size({{1}})), (x, i) -> {part}), {{0}})"
     a, b = folded.format("parity_a", "parity_b"), folded.format("parity_b", "parity_a")
     differ = f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (sum, bits) -> sum + bits)"
     return (

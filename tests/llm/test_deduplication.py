@@ -9,7 +9,7 @@ import pytest
 
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.exact_dedup import exact_duplicates
-from cartwheel.llm.ngram_join import similar_documents
+from cartwheel.llm.ngram_join import _may_link, similar_documents
 from cartwheel.llm.passage_dedup import LEAST_WORDS, remove_repeated_passages
 
 SCHEMA = "doc_id bigint, text string, digest string, node int"  # the last two clash with internal names
@@ -69,6 +69,13 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 130)}}
 
 
+def test_sketches_of_very_different_sizes_do_not_rule_out_a_link(spark):
+    """Made-up sketches: the four parts of the first add up to the second."""
+    bits = (1 << 40) - 1
+    nodes = spark.createDataFrame([(1, 1, 40, [0, 0, 0, bits]), (2, 2, 40, [bits])], "node long, doc_id long, n_grams long, parity array<long>")
+    assert _may_link(spark.createDataFrame([(1, 2), (2, 1)], "a long, b long"), nodes, 40).count() == 2
+
+
 def test_shared_passage_stays_once_and_clean_texts_stay_whole(spark):
     passage = " ".join(f"Sentence {i} of the shared passage has a few words." for i in range(8))
     rows = [
