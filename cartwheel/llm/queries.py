@@ -15,6 +15,7 @@ from cartwheel.llm.main_text import extract_main_text
 from cartwheel.llm.ngram_join import similar_documents
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.passage_dedup import remove_repeated_passages
+from cartwheel.llm.token_alignment import align_tokens
 from cartwheel.llm.toxicity import fit, score_toxicity
 from cartwheel.llm.vector_search import nearest_vectors
 
@@ -80,3 +81,10 @@ def document_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_documents(_table(spark, sf_dir, "documents"), word_vocabulary(), with_ids=False)
+
+
+def aligned_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of the byte-level vocabulary and of the sentence pieces in TOKENIZER_DIR's folder meet."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return align_tokens(_table(spark, sf_dir, "documents"), *paths)
