@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +28,12 @@ FREQUENT_LINKS = 1 << 20
 CHUNK, CALL, KEPT = 4 << 20, 1 << 15, 8 << 20
 
 _WORD_END = re.compile(r"(?<=\S)(?= \s*\S)")
-_COLUMNS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-_RESULT = "doc_id bigint, " + ", ".join(f"{c} bigint" for c in _COLUMNS) + ", groups_sha256 string"
-
-
-class Links(NamedTuple):
-    """Counts of linked id pairs: sorted pairs, how many links hold each, and whether its second id has no commoner partner."""
-
-    pairs: np.ndarray
-    counts: np.ndarray
-    best: np.ndarray
+_COUNTS = ("n_a", "n_b", "n_groups", "n_links")
+#: One row holds many texts: what is known of each, its words, and the links of every distinct word.
+_PART = "doc_id array<bigint>, " + ", ".join(f"{c} array<bigint>" for c in _COUNTS) + (
+    ", groups_sha256 array<string>, words array<int>, n_words array<int>, links array<bigint>, n_word_links array<int>"
+)
+_RESULT = "doc_id bigint, " + ", ".join(f"{c} bigint" for c in (*_COUNTS, "n_best", "count_sum")) + ", groups_sha256 string, rare array<bigint>"
 
 
 def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
@@ -70,64 +66,62 @@ def token_ends(starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.
     return np.where(certain, ends, after + np.where(last >= 0, ends[last] - after[last], 0))
 
 
+def _spans(offsets: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    flat = np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets))
+    return flat[::2], flat[1::2]
+
+
 class Aligner:
     """Aligned words, numbered in the order in which they were first seen."""
 
-    def __init__(self, tokenizer: str, pieces: bytes, links: Links | None = None):
+    def __init__(self, tokenizer: str, pieces: bytes):
         self.first = Tokenizer.from_str(tokenizer)
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_proto=pieces)
-        self.first_bytes, self.second_bytes = byte_level_tokens(self.first), piece_tokens(self.second)
-        self.first_lengths, self.second_lengths = (np.array([len(t) for t in x]) for x in (self.first_bytes, self.second_bytes))
-        self.known = links
+        self.tokens = byte_level_tokens(self.first), piece_tokens(self.second)
+        self.lengths = tuple(np.array(list(map(len, tokens))) for tokens in self.tokens)
+        self.names = list(map(str, range(max(map(len, self.tokens)))))
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.size = 0
-        self.facts = np.empty((0, len(_COLUMNS) + 1), np.int64)  # the columns, then whether the bytes differ from the text
+        self.facts = np.empty((0, len(_COUNTS) + 1), np.int64)  # the counts, then whether the bytes differ from the text
         self.links, self.ends = np.empty(0, np.int64), np.zeros(1, np.int64)
         self.groups: list[str] = []
 
     def _align(self, words: list[str], first, second: dict) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
         """Facts, links and groups of words that were encoded as one text."""
-        data = "".join(words).encode()
-        a, b = np.array(first.ids, np.int64), np.array(second["ids"], np.int64)
-        exact = all(b"".join(map(t.__getitem__, i)) == data for t, i in ((self.first_bytes, first.ids), (self.second_bytes, second["ids"])))
-        if not exact:
+        data, ids = "".join(words).encode(), (first.ids, second["ids"])
+        if any(b"".join(map(tokens.__getitem__, i)) != data for tokens, i in zip(self.tokens, ids)):
             if len(words) > 1:
                 for word in words:
                     yield from self._aligned([[word]])
             else:
-                yield np.array([[0] * len(_COLUMNS) + [1]]), np.empty(0, np.int64), [""]
+                yield np.array([[0] * len(_COUNTS) + [1]]), np.empty(0, np.int64), [""]
             return
+        a, b = (np.array(i, np.int64) for i in ids)
         characters = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
-        spans = characters[np.array(first.offsets).reshape(-1, 2)]
-        a_ends = token_ends(spans[:, 0], spans[:, 1], self.first_lengths[a])
-        spans = np.array(second["offsets"]).reshape(-1, 2)
-        b_ends = token_ends(spans[:, 0] + 1, spans[:, 1] + 1, self.second_lengths[b])  # that text lacks the first space
+        starts, ends = _spans(first.offsets)
+        a_ends = np.zeros(len(data) + 1, bool)
+        a_ends[token_ends(characters[starts], characters[ends], self.lengths[0][a])] = True
+        starts, ends = _spans(second["offsets"])
+        b_ends = np.zeros(len(data) + 1, bool)
+        b_ends[token_ends(starts + 1, ends + 1, self.lengths[1][b])] = True  # that text lacks the first space
         # Between two neighbouring ends, of either tokenizer, lies what one pair of tokens shares.
-        ends, groups = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends)
-        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
-        word_ends = np.cumsum([len(w.encode()) for w in words])
-        facts = np.zeros((len(words), len(_COLUMNS) + 1), np.int64)
-        for i, found in enumerate((a_ends, b_ends, groups, ends)):
-            facts[:, i] = np.diff(np.searchsorted(found, word_ends, "right"), prepend=0)
-        texts = []
-        if self.known:
-            at = np.minimum(np.searchsorted(self.known.pairs, links), max(len(self.known.pairs) - 1, 0))
-            hit = self.known.pairs[at] == links if len(self.known.pairs) else np.zeros(len(links), bool)
-            owner = np.searchsorted(word_ends, ends)
-            for column, values in ((4, self.known.best), (5, self.known.counts)):
-                np.add.at(facts[:, column], owner[hit], values[at[hit]])
-            links = np.where(hit, -1, links)
-            a_text, b_text = list(map(str, first.ids)), list(map(str, second["ids"]))
-            to_a, to_b = np.searchsorted(a_ends, groups, "right").tolist(), np.searchsorted(b_ends, groups, "right").tolist()
-            pairs = zip([0, *to_a], to_a, [0, *to_b], to_b)
-            parts = [",".join(a_text[i:j]) + "|" + ",".join(b_text[k:m]) for i, j, k, m in pairs]
-            bounds = np.cumsum(facts[:, 2]).tolist()
-            texts = [";".join(parts[i:j]) for i, j in zip([0, *bounds], bounds)]
-        yield facts, links, texts
+        passed = [np.cumsum(x) for x in (a_ends, b_ends, a_ends & b_ends, a_ends | b_ends)]
+        ends = np.flatnonzero(a_ends | b_ends) - 1
+        links = a[passed[0][ends]] << 32 | b[passed[1][ends]]
+        word_ends = np.cumsum([len(w) for w in words] if len(characters) > len(data) else [len(w.encode()) for w in words])
+        facts = np.zeros((len(words), len(_COUNTS) + 1), np.int64)
+        for i, count in enumerate(passed):
+            facts[:, i] = np.diff(count[word_ends], prepend=0)
+        groups = np.flatnonzero(a_ends & b_ends)
+        to_a, to_b = passed[0][groups].tolist(), passed[1][groups].tolist()
+        a_text, b_text = (list(map(self.names.__getitem__, i)) for i in ids)
+        parts = [",".join(a_text[i:j]) + "|" + ",".join(b_text[k:m]) for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b)]
+        bounds = np.cumsum(facts[:, 2]).tolist()
+        yield facts, links, [";".join(parts[i:j]) for i, j in zip([0, *bounds], bounds)]
 
     def _aligned(self, calls: list[list[str]]) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
         texts = ["".join(words) for words in calls]
@@ -151,60 +145,103 @@ class Aligner:
                 calls.append([])
                 size = 0
         calls = [c for c in calls + alone if c]
-        for word in (w for c in calls for w in c):
-            self.numbers[word] = len(self.numbers)
-            self.size += len(word)
+        new = [word for call in calls for word in call]
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        self.size += sum(map(len, new))
         if calls:
             facts, links, groups = zip(*self._aligned(calls))
             self.facts = np.concatenate([self.facts, *facts])
             self.links = np.concatenate([self.links, *links])
             self.ends = np.append(0, np.cumsum(self.facts[:, 3]))
-            self.groups += [g for part in groups for g in part]
-
-    def words_of(self, texts: list[str]) -> Iterator[list[np.ndarray]]:
-        """The numbers of the words of each text, for one part of the texts after another; none where there are no tokens."""
-        start = 0
-        while start < len(texts):
-            split, size = [], 0
-            while start < len(texts) and size < CHUNK:
-                split.append(_WORD_END.split(" " + texts[start]) if texts[start] else [])
-                size += len(texts[start])
-                start += 1
-            self.learn(set().union(*split))
-            numbers = [np.array(list(map(self.numbers.__getitem__, words)), np.int64) for words in split]
-            yield [n[:0] if self.facts[n, -1].any() else n for n in numbers]
-
-
-def _count_links(shared):
+            self.groups.extend(chain.from_iterable(groups))
+
+    def words_of(self, texts: list[str]) -> list[np.ndarray]:
+        """The numbers of the words of each text; none where there are no tokens."""
+        split = [_WORD_END.split(" " + text) if text else [] for text in texts]
+        self.learn(set().union(*split))
+        numbers = [np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)) for words in split]
+        return [n[:0] if self.facts[n, -1].any() else n for n in numbers]
+
+
+def _joined(arrays: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate(arrays) if arrays else np.empty(0, np.int64)
+
+
+def _slices(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of slices that begin at ``first``, one after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)
+
+
+def _align_texts(shared):
+    def part(aligner: Aligner, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        words = aligner.words_of(texts)
+        flat, sizes = _joined(words), np.array(list(map(len, words)))
+        used = np.bincount(flat, minlength=len(aligner.facts)) > 0
+        distinct = np.flatnonzero(used)
+        facts = np.zeros((len(words), len(_COUNTS)), np.int64)
+        np.add.at(facts, np.repeat(np.arange(len(words)), sizes), aligner.facts[flat, :-1])
+        groups = [";".join(map(aligner.groups.__getitem__, w.tolist())) for w in words]
+        links = aligner.facts[distinct, 3]
+        columns = {
+            "doc_id": doc_ids,
+            **{name: pa.array(facts[:, i]) for i, name in enumerate(_COUNTS)},
+            "groups_sha256": pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups], pa.string()),
+            "words": pa.array((np.cumsum(used) - 1)[flat].astype(np.int32)),
+            "n_words": pa.array(sizes.astype(np.int32)),
+            "links": pa.array(aligner.links[_slices(aligner.ends[distinct], links)]),
+            "n_word_links": pa.array(links.astype(np.int32)),
+        }
+        return pa.record_batch({name: pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for name, c in columns.items()})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*shared.value)
         for batch in batches:
-            for texts in aligner.words_of([text.as_py() or "" for text in batch.column("text")]):
-                times = np.repeat(np.bincount(np.concatenate(texts), minlength=len(aligner.facts)), aligner.facts[:, 3])
-                pairs, place = np.unique(aligner.links[times > 0], return_inverse=True)
-                counts = np.zeros(len(pairs), np.int64)
-                np.add.at(counts, place, times[times > 0])
-                yield pa.record_batch({"pair": pa.array(pairs), "n": pa.array(counts)})
+            texts = [text.as_py() or "" for text in batch.column("text")]
+            ends = np.cumsum(list(map(len, texts)))
+            start = 0
+            while start < len(texts):
+                stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + CHUNK, "right")))
+                yield part(aligner, batch.column("doc_id").slice(start, stop - start), texts[start:stop])
+                start = stop
 
     return run
 
 
-def _describe(shared, known):
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            words, links, sizes = (batch.column(c)[row].values.to_numpy() for c in ("words", "links", "n_word_links"))
+            times = np.repeat(np.bincount(words, minlength=len(sizes)), sizes)
+            pairs, place = np.unique(links, return_inverse=True)
+            counts = np.zeros(len(pairs), np.int64)
+            np.add.at(counts, place, times)
+            yield pa.record_batch({"pair": pa.array(pairs), "n": pa.array(counts)})
+
+
+def _look_up(known):
+    """Add to every text what the counts of its links say; links without a known count are listed."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*shared.value, Links(*known.value))
+        pairs, counts, best = known.value
         for batch in batches:
-            facts, digests, rare = [np.empty((0, len(_COLUMNS)), np.int64)], [], []
-            for texts in aligner.words_of([text.as_py() or "" for text in batch.column("text")]):
-                for words in texts:
-                    facts.append(aligner.facts[words, :-1].sum(0, keepdims=True))
-                    groups = ";".join([aligner.groups[i] for i in words.tolist()])
-                    digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
-                    links = [aligner.links[aligner.ends[i] : aligner.ends[i + 1]] for i in words.tolist()] if aligner.links.max(initial=-1) >= 0 else []
-                    links = np.concatenate(links) if links else np.empty(0, np.int64)
-                    rare.append(links[links >= 0])
-            columns = dict(zip(_COLUMNS, map(pa.array, np.ascontiguousarray(np.concatenate(facts).T))))
-            columns = {"doc_id": batch.column("doc_id"), **columns, "groups_sha256": pa.array(digests, pa.string())}
-            yield pa.record_batch({**columns, "rare": pa.array(rare, pa.list_(pa.int64()))})
+            for row in range(len(batch)):
+                values = {name: batch.column(name)[row].values for name in batch.schema.names}
+                words, sizes, links, per_word = (values.pop(c).to_numpy() for c in ("words", "n_words", "links", "n_word_links"))
+                at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
+                hit = pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
+                owner, text = np.repeat(np.arange(len(per_word)), per_word), np.repeat(np.arange(len(sizes)), sizes)
+                for name, facts in (("n_best", best), ("count_sum", counts)):
+                    of_word, of_text = np.zeros(len(per_word), np.int64), np.zeros(len(sizes), np.int64)
+                    np.add.at(of_word, owner[hit], facts[at[hit]])
+                    np.add.at(of_text, text, of_word[words])
+                    values[name] = pa.array(of_text)
+                missing = np.bincount(owner[~hit], minlength=len(per_word))
+                rare = links[~hit][_slices((np.cumsum(missing) - missing)[words], missing[words])]
+                per_text = np.zeros(len(sizes), np.int64)
+                np.add.at(per_text, text, missing[words])
+                values["rare"] = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_text)), pa.int32()), pa.array(rare))
+                yield pa.record_batch({field.split()[0]: values[field.split()[0]] for field in _RESULT.split(", ")})
 
     return run
 
@@ -225,11 +262,14 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, pieces_path: str, frequen
     and an empty digest.  Each row counts, repeated ones too.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
     with open(tokenizer_path, encoding="utf-8") as vocabulary, open(pieces_path, "rb") as model:
         shared = spark.sparkContext.broadcast((vocabulary.read(), model.read()))
     folder = work_dir(spark, "token-alignment")
-    texts.mapInArrow(_count_links(shared), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/links")
+    aligned = docs.select("doc_id", "text").mapInArrow(_align_texts(shared), _PART)
+    aligned.write.parquet(f"{folder}/aligned", compression="zstd")
+    aligned = spark.read.schema(aligned.schema).parquet(f"{folder}/aligned")
+    counted = aligned.select("words", "links", "n_word_links").mapInArrow(_count_links, "pair bigint, n bigint")
+    counted.groupBy("pair").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/links")
     level = F.floor(4 * F.log2("n"))
     links = spark.read.parquet(f"{folder}/links").withColumns({"piece": F.col("pair") % (1 << 32), "level": level})
     # One row per id of the second vocabulary, so small whatever the texts.
@@ -241,7 +281,7 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, pieces_path: str, frequen
     lowest = sizes[kept - 1].level if kept else 1 << 10
     table = rated.where(F.col("level") >= lowest).orderBy("pair").select("pair", "n", "best").toArrow()
     known = spark.sparkContext.broadcast(tuple(column.to_numpy() for column in table.columns))
-    found = texts.mapInArrow(_describe(shared, known), _RESULT + ", rare array<bigint>")
+    found = aligned.mapInArrow(_look_up(known), _RESULT)
     if kept == len(sizes):
         return found.drop("rare")
     # Rare pairs have few links each, so no key of this join is hot.
