@@ -15,6 +15,7 @@ from cartwheel.llm.main_text import extract_main_text
 from cartwheel.llm.ngram_join import similar_documents
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.passage_dedup import remove_repeated_passages
+from cartwheel.llm.personal_data import find_personal_data
 from cartwheel.llm.token_alignment import align_tokens
 from cartwheel.llm.toxicity import fit, score_toxicity
 from cartwheel.llm.vector_search import nearest_vectors
@@ -88,3 +89,7 @@ def aligned_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
     return align_tokens(_table(spark, sf_dir, "documents"), *paths)
+
+
+def personal_data_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return find_personal_data(_table(spark, sf_dir, "documents"))
