@@ -25,7 +25,7 @@ from cartwheel.plans.workspace import work_dir
 #: Linked id pairs whose counts every task has at hand; the counts of all others come by a join.
 FREQUENT_LINKS = 1 << 20
 #: Characters of text that are looked at together, that one call encodes, and of words that a task keeps.
-CHUNK, CALL, KEPT = 4 << 20, 1 << 15, 8 << 20
+CHUNK, CALL, KEPT = 2 << 20, 1 << 13, 6 << 20
 
 _WORD_END = re.compile(r"(?<=\S)(?= \s*\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -124,11 +124,10 @@ class Aligner:
         yield facts, links, [";".join(parts[i:j]) for i, j in zip([0, *bounds], bounds)]
 
     def _aligned(self, calls: list[list[str]]) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
-        texts = ["".join(words) for words in calls]
-        first = self.first.encode_batch(texts, add_special_tokens=False)
-        second = self.second.encode([t[1:].encode() for t in texts], return_type="offset_mapping", num_threads=1)
-        for words, a, b in zip(calls, first, second):
-            yield from self._align(words, a, b)
+        for words in calls:
+            text = "".join(words)
+            second = self.second.encode(text[1:].encode(), return_type="offset_mapping")
+            yield from self._align(words, self.first.encode(text, add_special_tokens=False), second)
 
     def learn(self, words: set[str]) -> None:
         """Align the words that are not at hand."""
@@ -181,7 +180,7 @@ def _align_texts(shared):
         distinct = np.flatnonzero(used)
         facts = np.zeros((len(words), len(_COUNTS)), np.int64)
         np.add.at(facts, np.repeat(np.arange(len(words)), sizes), aligner.facts[flat, :-1])
-        groups = [";".join(map(aligner.groups.__getitem__, w.tolist())) for w in words]
+        groups = (";".join(map(aligner.groups.__getitem__, w.tolist())) for w in words)
         links = aligner.facts[distinct, 3]
         columns = {
             "doc_id": doc_ids,
