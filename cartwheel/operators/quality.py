@@ -313,6 +313,6 @@ def load_gate(events: DataFrame) -> DataFrame:
 
 def check_gate(total_records: int, null_user_ids: int) -> None:
     if not total_records:
-        raise EmptyInputError("No records found in dataset")
+        raise EmptyInputError("the load has no events")
     if null_user_ids:
-        log.warning("%d records with null user_id", null_user_ids)
+        log.warning("%d of %d events have no user", null_user_ids, total_records)

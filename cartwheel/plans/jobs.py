@@ -12,8 +12,11 @@ Nothing reaches the warehouse before the gate passes.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from cartwheel.operators import quality, reports, transforms
 from cartwheel.plans import over_dataset
 from cartwheel.plans.workspace import remove_own_folder, work_dir
 from cartwheel.sources import events_json, raw_zone
-from cartwheel.sources.warehouse import FileWarehouse, Warehouse, load_tables, row_counts
+from cartwheel.sources.warehouse import FileWarehouse, Warehouse, load_tables, of_dates, row_counts
 from cartwheel.streaming import landing
 
 log = logging.getLogger(__name__)
@@ -47,29 +50,34 @@ def stage_and_gate(spark: SparkSession, events: DataFrame, stage_path: str) -> D
     observed.write.mode("errorifexists").parquet(stage_path)
     metrics = seen.get
     quality.check_gate(metrics.get("total_records", 0), metrics.get("null_user_ids", 0))
-    log.info("Data quality check passed: %d records processed", metrics["total_records"])
+    log.info("gate passed for %s: %d events staged", stage_path, metrics["total_records"])
     return spark.read.parquet(stage_path)
 
 
+@contextmanager
+def staged_events(spark: SparkSession, enriched: DataFrame) -> Iterator[DataFrame]:
+    """The events as staged by :func:`stage_and_gate`, in a folder that is removed afterwards."""
+    stage = work_dir(spark, "etl-stage")
+    try:
+        yield stage_and_gate(spark, enriched, stage)
+    finally:
+        try:
+            remove_own_folder(stage)
+        except Exception:  # the tables are loaded, so the job must not fail and be run again
+            log.warning("could not remove the staged events in %s", stage, exc_info=True)
+
+
 def load_enriched(
     spark: SparkSession, enriched: DataFrame, warehouse: Warehouse, *, replace_dates: bool = False
 ) -> DataFrame:
     """Gate, build both rollups and load the three tables; return row counts."""
-    stage = work_dir(spark, "etl-stage")
-    try:
-        staged = stage_and_gate(spark, enriched, stage)
+    with staged_events(spark, enriched) as staged:
         tables = {
             "events": staged,
             "session_metrics": transforms.session_metrics(staged),
             "product_metrics": transforms.product_metrics(staged),
         }
-        counts = load_tables(tables, warehouse, replace_dates=replace_dates)
-    finally:
-        try:
-            remove_own_folder(stage)
-        except Exception:  # the tables are loaded, so the job must not fail and be run again
-            log.warning("could not remove the staged events in %s", stage, exc_info=True)
-    return row_counts(spark, counts)
+        return row_counts(spark, load_tables(tables, warehouse, replace_dates=replace_dates))
 
 
 def _shifted(date: dt.date | None, days: int) -> dt.date | None:
@@ -100,25 +108,73 @@ def etl_job(
     return load_enriched(spark, events, warehouse, replace_dates=replace_dates)
 
 
+def _load_events(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse, load_id: str) -> dict[str, int]:
+    """Add one load of events to the three tables; return the rows written to each.
+
+    A late event changes groups that are loaded already.  Both rollups group by
+    date, so those of the dates that the load touches, and no others, are built
+    anew from the events table.
+    """
+    with staged_events(spark, enriched) as staged:
+        warehouse.append_load("events", staged, load_id)
+        counts, source = {"events": staged.count()}, staged
+        if warehouse.replaces_dates:
+            # One row for each calendar date reaches the driver.
+            dates = [row.date for row in staged.select("date").distinct().collect()]
+            source = warehouse.read(spark, "events").where(of_dates(dates)).select(*ENRICHED_COLUMNS)
+        rollups = {"session_metrics": transforms.session_metrics(source), "product_metrics": transforms.product_metrics(source)}
+        return counts | load_tables(rollups, warehouse, replace_dates=warehouse.replaces_dates)
+
+
+def incremental_job(spark: SparkSession, raw_root: str, warehouse: Warehouse, ledger: str, *, max_file_age: str = "30d") -> DataFrame:
+    """Load the raw files that no earlier run loaded; return the rows written to each table.
+
+    The folder ``ledger`` remembers the files loaded into this warehouse: it is
+    the checkpoint of a file stream that ends once it has read what is there.
+    After any number of runs the tables equal one load of all files.  A run that
+    fails is repeated by the next one with the same files.  Files that turn up
+    with a modification time more than ``max_file_age`` before the latest loaded
+    one are taken as loaded, so that the ledger need not hold all files for ever.
+
+    Without new files, or without a line in them, EmptyInputError is raised and
+    nothing is written.  A warehouse that cannot replace dates gets the new
+    files' events and their rollups appended: a group that several loads touch
+    then has a row from each, and a repeated run can append rows twice.
+    """
+    counts: dict[str, int] = {}
+    name = hashlib.sha256(ledger.encode()).hexdigest()[:12]
+
+    def load(lines: DataFrame, number: int) -> None:
+        events = transforms.enrich_events(events_json.parse_events(lines))
+        try:
+            counts.update(_load_events(spark, events, warehouse, f"{name}-{number}"))
+        except quality.EmptyInputError:
+            log.warning("the new files in %s hold no lines", raw_root)
+
+    files = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", max_file_age).text(raw_root)
+    run = files.writeStream.foreachBatch(load).option("checkpointLocation", ledger).trigger(availableNow=True).start()
+    run.awaitTermination()
+    if not counts:
+        raise quality.EmptyInputError(f"no new records in {raw_root}")
+    return row_counts(spark, counts)
+
+
 def ingest_job(
-    spark: SparkSession, records: DataFrame, raw_root: str, reject_root: str, warehouse: Warehouse
+    spark: SparkSession, records: DataFrame, raw_root: str, reject_root: str, warehouse: Warehouse, ledger: str | None = None
 ) -> DataFrame:
-    """Land stream records into the raw zone, then load the dates that they touch.
+    """Land stream records into the raw zone, then load what is new there (see :func:`incremental_job`).
 
-    Those dates are replaced in the warehouse, so earlier records stay and
-    none is loaded twice.  Each run keeps its rejects in a folder of its own.
-    An empty input fails before anything is landed; one without a valid record
-    fails once its rejects are written.
+    The ledger lies beside the raw zone unless given; a zone that feeds several
+    warehouses needs one for each.  Each run keeps its rejects in a folder of
+    its own.  An empty input fails before anything is landed; one without a
+    valid record fails once its rejects are written.
     """
     if records.isEmpty():
-        raise quality.EmptyInputError("No records found in dataset")
+        raise quality.EmptyInputError("the input has no records to land")
     landed = landing.land_batch(records, raw_root, reject_root, batch_id=f"ingest-{uuid.uuid4().hex}")
     if not landed["landed"]:
         raise quality.EmptyInputError(f"none of {landed['rejected']} records is valid; see {reject_root}")
-    first, last = (dt.date.fromisoformat(landed[end]) for end in ("first_date", "last_date"))
-    return etl_job(
-        spark, raw_root, warehouse, replace_dates=True, first_date=_shifted(first, -1), last_date=_shifted(last, 1)
-    )
+    return incremental_job(spark, raw_root, warehouse, ledger or f"{raw_root.rstrip('/')}-loaded")
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:

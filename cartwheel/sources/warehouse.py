@@ -16,16 +16,44 @@ a failure leaves the tables written before it in place.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+#: Names the load that a row came with, in tables loaded file by file.
+LOAD_COLUMN = "load_id"
+
+
+def of_dates(dates: Iterable[dt.date | None]) -> Column:
+    """True for rows of one of these dates; None stands for rows without a date."""
+    dates = list(dates)
+    known = F.col("date").isin([d for d in dates if d is not None])
+    return known | F.col("date").isNull() if None in dates else known
+
+
+def date_predicates(first: dt.date, last: dt.date, parts: int) -> list[str]:
+    """SQL conditions that split a table into ``parts`` ranges of dates and the rows outside all of them.
+
+    Each row meets exactly one condition, so each can be read by a task of its own.
+    """
+    days = (last - first).days + 1
+    starts = sorted({first + dt.timedelta(days * i // parts) for i in range(parts)})
+    ends = [*starts[1:], last + dt.timedelta(1)]
+    inside = [f"date >= DATE '{a}' AND date < DATE '{b}'" for a, b in zip(starts, ends)]
+    return [*inside, f"date < DATE '{first}' OR date >= DATE '{ends[-1]}' OR date IS NULL"]
+
+
 class Warehouse:
     schema: str = "analytics"
+    #: Whether the rows of single dates can be replaced.
+    replaces_dates: bool = False
 
     def qualified(self, table: str) -> str:
         return f"{self.schema}.{table}"
@@ -33,6 +61,10 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         raise NotImplementedError
 
+    def append_load(self, table: str, df: DataFrame, load_id: str) -> None:
+        """Append the rows of one load.  Where dates can be replaced, a load that is repeated after a failure leaves its rows once."""
+        self.append(table, df)
+
     def replace_dates(self, table: str, df: DataFrame) -> None:
         raise NotImplementedError(f"{type(self).__name__} cannot replace dates")
 
@@ -70,7 +102,15 @@ class JdbcWarehouse(Warehouse):
         """Replace the table's rows and keep its definition."""
         self._writer(df, table).option("truncate", True).mode("overwrite").save()
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, *, first_date: dt.date | None = None, last_date: dt.date | None = None) -> DataFrame:
+        """The table's rows.  One task reads them all, unless two dates say how to split them.
+
+        Rows before the first and after the last date are read as well, by a
+        task of their own; ``num_partitions`` (8 if unset) tasks share the others.
+        """
+        if first_date and last_date:
+            ranges = date_predicates(first_date, last_date, self.num_partitions or 8)
+            return spark.read.jdbc(self.url, self.qualified(table), predicates=ranges, properties={k: str(v) for k, v in self.options.items()})
         r = spark.read.format("jdbc").option("url", self.url).option("dbtable", self.qualified(table))
         for k, v in self.options.items():
             r = r.option(k, v)
@@ -83,6 +123,7 @@ class FileWarehouse(Warehouse):
     schema: str = "analytics"
     fmt: str = "parquet"
     partition_column: str = "date"
+    replaces_dates = True
 
     def location(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{self.schema}/{table}"
@@ -99,6 +140,22 @@ class FileWarehouse(Warehouse):
     def append(self, table: str, df: DataFrame) -> None:
         self._writer(df).mode("append").save(self.location(table))
 
+    def append_load(self, table: str, df: DataFrame, load_id: str) -> None:
+        """Append the rows of one load, marked with its name; rows that an interrupted attempt left are replaced."""
+        spark, marked = df.sparkSession, df.withColumn(LOAD_COLUMN, F.lit(load_id))
+        try:
+            before = spark.read.format(self.fmt).schema(marked.schema).load(self.location(table))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            before = before.where(of_dates(row.date for row in df.select("date").distinct().collect()))
+            if not before.where(F.col(LOAD_COLUMN) == load_id).isEmpty():
+                log.warning("load %s was interrupted; its rows in %s are replaced", load_id, self.qualified(table))
+                others = before.where(~F.col(LOAD_COLUMN).eqNullSafe(load_id))
+                return self.replace_dates(table, others.unionByName(marked))
+        self.append(table, marked)
+
     def replace_dates(self, table: str, df: DataFrame) -> None:
         """Overwrite the dates present in ``df``, the NULL date included; keep the rest."""
         (
@@ -138,7 +195,7 @@ def load_tables(
         else:
             warehouse.append(name, observed)
         counts[name] = int(seen.get.get("rows", 0))
-        log.info("Loaded %d records to %s", counts[name], warehouse.qualified(name))
+        log.info("table %s: %d rows written", warehouse.qualified(name), counts[name])
     return counts
 
 

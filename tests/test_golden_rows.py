@@ -135,7 +135,7 @@ def test_load_gate_warns(spark, caplog):
     with caplog.at_level("WARNING"):
         got = rows(quality.load_gate(golden.events(spark)))
     assert got == [(10, 1)]
-    assert any("null user_id" in m for m in caplog.messages)
+    assert any("have no user" in m for m in caplog.messages)
 
 
 def test_load_gate_raises_on_empty(spark):
