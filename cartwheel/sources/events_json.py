@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,15 @@ def parse_events(lines: DataFrame, column: str = "value", *, fields=EVENT_FIELDS
     return parsed.select(*keep, *out)
 
 
+def folder_glob(first: dt.date, last: dt.date) -> str:
+    """A path pattern for the day folders of a range of dates, so that a listing enters no others."""
+    days: dict[str, list[str]] = {}
+    for shift in range((last - first).days + 1):
+        date = first + dt.timedelta(shift)
+        days.setdefault(f"year={date:%Y}/month={date:%m}", []).append(f"{date:%d}")
+    return "{" + ",".join(f"{month}/day={{{','.join(found)}}}" for month, found in days.items()) + "}"
+
+
 def raw_lines(
     spark: SparkSession, root: str, *, first_date=None, last_date=None, modified_after=None
 ) -> DataFrame:
@@ -52,14 +62,26 @@ def raw_lines(
 
     Columns: ``path`` (relative to the zone), ``value`` (the line) and the
     folder values ``year``, ``month``, ``day``, ``hour`` as written.  A date
-    range keeps only the folders of those dates: the bound is stated on the
-    discovered partition columns, so Spark prunes the listing and never
-    opens files in other folders.
+    range keeps only the folders of those dates.  With both ends given, only
+    these folders are listed; with one end, the whole zone is, but no file of
+    another folder is opened.
     """
     reader = spark.read
     if modified_after is not None:
         reader = reader.option("modifiedAfter", _modified_after_text(modified_after)).option("timeZone", "UTC")
-    df = reader.text(root)
+    if first_date is not None and last_date is not None:
+        nothing = spark.createDataFrame([], "path string, value string, year string, month string, day string, hour string")
+        first, last = C.as_date(first_date), C.as_date(last_date)
+        if first > last:
+            return nothing
+        try:
+            df = reader.option("basePath", root).text(f"{root.rstrip('/')}/{folder_glob(first, last)}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return nothing
+    else:
+        df = reader.text(root)
     if first_date is not None or last_date is not None:
         folder_date = F.make_date(F.col("year"), F.col("month"), F.col("day"))
         if first_date is not None:

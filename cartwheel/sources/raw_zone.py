@@ -13,6 +13,7 @@ An *object listing* is a DataFrame of ``path`` (relative to the zone),
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from pyspark.sql import types as T
 from cartwheel.functions import columns as C
 from cartwheel.sources.events_json import raw_lines
 
+log = logging.getLogger(__name__)
+
 FOLDER_COLUMNS = ["year", "month", "day", "hour"]
 FOLDER_PATTERN = r"^year=([^/]*)/month=([^/]*)/day=([^/]*)/hour=([^/]*)/"
 
@@ -172,13 +175,13 @@ def write_quarantine(objects: DataFrame, quarantine_root: str) -> DataFrame:
 # -------------------------------------------------------------- catalog ----
 
 
-# How a merged variant schema maps onto table column types: whole numbers are
-# bigint, numbers with a fraction double, mixed kinds and NULL-only fields text.
+# How a merged variant schema maps onto table column types: mixed kinds and
+# NULL-only fields are text.  Numbers written without a fraction are BIGINT
+# already; 12.0 counts as one with a fraction.
 _VARIANT_TYPES = [
     (r"\bOBJECT<", "STRUCT<"),
     (r"\bVARIANT\b", "STRING"),
     (r"\bVOID\b", "STRING"),
-    (r"\bDECIMAL\(\d+,\s*0\)", "BIGINT"),
     (r"\bDECIMAL\(\d+,\s*\d+\)", "DOUBLE"),
     (r"\bFLOAT\b", "DOUBLE"),
 ]
@@ -274,24 +277,47 @@ def schema_changes(spark: SparkSession, registered: T.StructType, rescanned: T.S
     return spark.createDataFrame(rows, "column_name string, data_type string, is_partition boolean, change string")
 
 
+def widened(old: T.DataType, new: T.DataType) -> T.DataType:
+    """The narrowest type that holds the JSON values of both types.
+
+    Whole numbers widen to double, structs keep the fields of both sides, and
+    everything else that differs becomes text.
+    """
+    if old == new:
+        return old
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        both = {f.name: f.dataType for f in old.fields}
+        for field in new.fields:
+            both[field.name] = widened(both.get(field.name, field.dataType), field.dataType)
+        return T.StructType([T.StructField(name, both[name]) for name in sorted(both)])
+    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
+        return T.ArrayType(widened(old.elementType, new.elementType))
+    numbers = {T.LongType(), T.DoubleType()}
+    return T.DoubleType() if {old, new} == numbers else T.StringType()
+
+
 def evolve_table(spark: SparkSession, table: str, root: str, registered: T.StructType, since) -> DataFrame:
     """Rescan objects modified since ``since`` and apply the schema changes.
 
-    New columns are added to the table; vanished columns stay and are
-    reported as ``missing``; a retyped column re-registers the table with
-    the rescan's type.  Returns the change listing.
+    New columns are added to the table.  Columns that vanished stay, with a
+    warning in the log, and are reported as ``missing``.  A column whose type
+    changed takes a type that holds the values of both scans, nested fields
+    included, so that every old and new value stays readable; the table is then
+    registered anew.  Returns the change listing, which names the rescan's types.
     """
     rescanned = infer_columns(spark, root, modified_after=since)
     changes = schema_changes(spark, registered, rescanned)
-    old, new = _flat_types(registered), _flat_types(rescanned)
-    retyped = [n for n in new if n in old and old[n] != new[n] and n not in FOLDER_COLUMNS]
-    added = [f for f in _data_fields(rescanned) if f.name not in old]
-    if retyped:
-        merged = [T.StructField(f.name, rescanned[f.name].dataType if f.name in new else f.dataType) for f in _data_fields(registered)]
-        register_table(spark, table, root, T.StructType(merged + added))
+    old, new = ({f.name: f.dataType for f in _data_fields(schema)} for schema in (registered, rescanned))
+    for name in sorted(old.keys() - new.keys()):
+        log.warning("table %s: no object since %s has column %s; the column is kept", table, since, name)
+    columns = {name: widened(kind, new.get(name, kind)) for name, kind in old.items()}
+    added = {name: kind for name, kind in new.items() if name not in old}
+    if columns != old:
+        fields = [T.StructField(name, kind) for name, kind in (columns | added).items()]
+        register_table(spark, table, root, T.StructType(fields))
     elif added:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+        columns_ddl = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in added.items())
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns_ddl})")
     return changes
 
 

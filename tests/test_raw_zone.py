@@ -100,6 +100,40 @@ def test_evolution_keeps_vanished_columns(spark, tmp_dir):
     assert {"coupon_code", "location", "ok"} <= columns
 
 
+def test_evolution_keeps_every_value_readable(spark, tmp_dir, caplog):
+    root, table = os.path.join(tmp_dir, "zone"), f"raw_{uuid.uuid4().hex[:8]}"
+    folder = ("2024", "02", "10", "08")
+    bodies = [{"price": 12.5, "n": 1, "old": True, "at": {"a": 1, "b": "x"}, "mix": 3}, {"price": 12, "n": 2.5, "at": {"a": 1.5, "c": 2}, "mix": "y"}]
+    _zone(spark, [_obj(folder, "1", json.dumps(bodies[0]), OLD)], root)
+    registered = raw_zone.infer_columns(spark, root)
+    raw_zone.register_table(spark, table, root, registered)
+    _zone(spark, [_obj(folder, "2", json.dumps(bodies[1]), NEW)], root)
+    changes = {r.column_name: (r.data_type, r.change) for r in raw_zone.evolve_table(spark, table, root, registered, since=NEW).collect()}
+    assert changes["price"] == ("bigint", "retyped") and changes["old"] == ("boolean", "missing")
+    assert any("column old" in message for message in caplog.messages)
+    rows = {r.mix: r for r in spark.table(table).collect()}
+    assert (rows["3"].price, rows["3"].n, rows["3"].old) == (12.5, 1.0, True) and (rows["y"].price, rows["y"].n) == (12.0, 2.5)
+    assert rows["3"]["at"].asDict() == {"a": 1.0, "b": "x", "c": None} and rows["y"]["at"].asDict() == {"a": 1.5, "b": None, "c": 2}
+
+
+def test_a_number_with_a_fraction_is_a_double(spark, tmp_dir):
+    _zone(spark, [_obj(("2024", "02", "10", "08"), "1", '{"whole": 12, "part": 12.0, "both": 1}', OLD), _obj(("2024", "02", "10", "08"), "2", '{"both": 2.0}', OLD)], tmp_dir)
+    types = {f.name: f.dataType.simpleString() for f in raw_zone.infer_columns(spark, tmp_dir).fields}
+    assert (types["whole"], types["part"], types["both"]) == ("bigint", "double", "double")
+
+
+def test_a_window_lists_only_its_own_folders(spark, tmp_dir):
+    days = [(2023, 12, 31), (2024, 1, 1), (2024, 1, 2), (2024, 3, 5)]
+    _zone(spark, [_obj((str(y), f"{m:02}", f"{d:02}", "00"), f"{m}-{d}", "{}", OLD) for y, m, d in days], tmp_dir)
+    read = lambda first, last: events_json.raw_lines(spark, tmp_dir, first_date=first, last_date=last)
+    # A folder with a name that no listing may meet.
+    os.makedirs(os.path.join(tmp_dir, "year=2024", "month=02", "day=01", "surprise=1"))
+    open(os.path.join(tmp_dir, "year=2024", "month=02", "day=01", "surprise=1", "x.json"), "w").close()
+    assert sorted(r.day for r in read("2023-12-31", "2024-01-01").collect()) == ["01", "31"]
+    assert read("2024-01-02", "2024-01-31").count() == 1
+    assert read("2025-01-01", "2025-02-01").count() == read("2024-01-02", "2024-01-01").count() == 0
+
+
 def test_partition_refresh_lists_only_new_folders(spark, tmp_dir):
     root = os.path.join(tmp_dir, "zone")
     _zone(spark, OLDER, root)
