@@ -8,24 +8,27 @@ streaming DataFrames where Spark allows the aggregate.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
 from cartwheel.functions.schema import EVENT_COLUMNS
 
 
-def enrich_events(events: DataFrame) -> DataFrame:
+def enrich_events(events: DataFrame, *, keep: Sequence[str | Column] = ()) -> DataFrame:
     """Add ``date``, ``hour``, ``is_purchase`` and ``is_ad_driven``.
 
     Keeps every input row and the eleven typed columns unchanged; columns
-    such as ``location`` or folder partitions are dropped.  ``date`` and
+    such as ``location`` or folder partitions are dropped, except those that
+    ``keep`` names, which come first.  ``date`` and
     ``hour`` are the UTC date and hour of ``timestamp``.  ``is_purchase`` is 1
     only for the exact type ``purchase``; ``is_ad_driven`` is 1 for any
     non-NULL campaign, the empty string included.  Flags are never NULL.
     """
     return events.select(
+        *keep,
         *[F.col(c) for c in EVENT_COLUMNS],
         C.utc_date("timestamp").alias("date"),
         C.utc_hour("timestamp").alias("hour"),

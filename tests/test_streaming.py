@@ -85,14 +85,14 @@ def test_hourly_rollup_survives_restart(spark, tmp_dir):
 
     def run():
         stream = landing.read_records_stream(spark, _glob(source))
-        live.publish_totals(live.hourly_rollup(live.distinct_valid_events(stream)), out, ckpt).awaitTermination()
+        live.store_events(stream, out, ckpt, {"hourly": live.HOURLY}).awaitTermination()
 
     _deliver(spark, FIRST, source, "d1")
     run()
     _deliver(spark, SECOND, source, "d2")
     run()
     run()
-    got = {(r.date, r.hour): (r.total_events, r.purchases, r.page_views, r.revenue) for r in spark.read.parquet(out).collect()}
+    got = {(r.date, r.hour): (r.total_events, r.purchases, r.page_views, r.revenue) for r in spark.read.parquet(f"{out}/hourly").collect()}
     assert got == {
         (dt.date(2024, 2, 1), 9): (1, 1, 0, 10.25),
         (dt.date(2024, 2, 1), 10): (1, 0, 1, 0.0),
@@ -105,14 +105,27 @@ def test_events_table_and_suite_from_stream(spark, tmp_dir):
     source = os.path.join(tmp_dir, "src")
     _deliver(spark, FIRST + SECOND, source, "d1")
     stream = landing.read_records_stream(spark, _glob(source))
-    table, ckpt = os.path.join(tmp_dir, "events"), os.path.join(tmp_dir, "ckpt")
-    live.append_events(live.enriched_stream(stream), table, ckpt).awaitTermination()
-    events = spark.read.parquet(table)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    live.store_events(stream, out, ckpt, {"suite": live.suite(), "daily": live.DAILY}).awaitTermination()
+    events = spark.read.parquet(f"{out}/events")
     assert sorted(r.event_id for r in events.collect()) == ["e1", "e2", "e4", "e5"]
     assert events.filter(F.col("is_purchase") == 1).count() == 2
-    out, ckpt2 = os.path.join(tmp_dir, "suite"), os.path.join(tmp_dir, "ckpt2")
-    stream = landing.read_records_stream(spark, _glob(source))
-    live.publish_totals(live.suite_stream(live.distinct_valid_events(stream)), out, ckpt2).awaitTermination()
-    suite = {(r.rule, r.column_name): (r.element_count, r.unexpected_count) for r in spark.read.parquet(out).collect()}
+    daily = {r.date: r.approx_active_users for r in spark.read.parquet(f"{out}/daily").collect()}
+    assert daily == {dt.date(2024, 2, 1): 1, dt.date(2020, 2, 1): 1, dt.date(2024, 2, 20): 1}
+    suite = {(r.rule, r.column_name): (r.element_count, r.unexpected_count) for r in spark.read.parquet(f"{out}/suite").collect()}
     assert suite[("fresh", "timestamp")] == (4, 1)
     assert suite[("in_range", "price")] == (4, 0)
+
+
+def test_a_batch_repeated_with_a_new_checkpoint_adds_nothing(spark, tmp_dir):
+    source, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
+    _deliver(spark, FIRST, source, "d1")
+    for attempt in range(3):
+        stream = landing.read_records_stream(spark, _glob(source))
+        live.store_events(stream, out, os.path.join(tmp_dir, f"ckpt{attempt}"), {"hourly": live.HOURLY}).awaitTermination()
+        if attempt == 1:
+            _deliver(spark, SECOND, source, "d2")
+    assert sorted(r.event_id for r in spark.read.parquet(f"{out}/events").collect()) == ["e1", "e2", "e4", "e5"]
+    assert sum(r.total_events for r in spark.read.parquet(f"{out}/hourly").collect()) == 4
+    # No operator keeps state in the checkpoint.
+    assert not os.path.exists(os.path.join(tmp_dir, "ckpt2", "state"))
