@@ -9,10 +9,11 @@ with no upper bound.  Money sums are exact to the cent; percentages are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
+from cartwheel.operators.ranking import number_rows
 from cartwheel.operators.transforms import trailing_window
 
 # Value bands of the customer segmentation, highest first.
@@ -52,13 +53,13 @@ def daily_conversion(events: DataFrame, *, as_of=None, days: int = 30) -> DataFr
     )
 
 
-def product_performance(events: DataFrame, *, as_of=None, days: int = 7) -> DataFrame:
-    """Revenue, purchases and interactions per (category, product_id), ranked.
+def _by_revenue() -> tuple[Column, Column]:
+    """How products rank within their category: by revenue, highest first, NULL last; then by product, NULL last."""
+    return F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()
 
-    ``rank_in_category`` numbers products by revenue, highest first, NULL
-    revenue last; ties go to the lower ``product_id``, a NULL one last.
-    """
-    totals = (
+
+def _product_totals(events: DataFrame, as_of, days: int) -> DataFrame:
+    return (
         trailing_window(events, as_of=as_of, days=days)
         .groupBy("category", "product_id")
         .agg(
@@ -67,10 +68,17 @@ def product_performance(events: DataFrame, *, as_of=None, days: int = 7) -> Data
             F.count(F.lit(1)).alias("total_interactions"),
         )
     )
-    by_revenue = Window.partitionBy("category").orderBy(
-        F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()
-    )
-    return totals.withColumn("rank_in_category", F.row_number().over(by_revenue).cast("int"))
+
+
+def product_performance(events: DataFrame, *, as_of=None, days: int = 7) -> DataFrame:
+    """Revenue, purchases and interactions per (category, product_id), ranked.
+
+    ``rank_in_category`` numbers products by revenue, highest first, NULL
+    revenue last; ties go to the lower ``product_id``, a NULL one last.  Many
+    tasks share a large category, so the totals are computed when this is called.
+    """
+    ranked = number_rows(_product_totals(events, as_of, days), "category", _by_revenue(), "rank_in_category")
+    return ranked.withColumn("rank_in_category", F.col("rank_in_category").cast("int"))
 
 
 def top_products_by_category(events: DataFrame, *, as_of=None, days: int = 7, k: int = 5) -> DataFrame:
@@ -79,9 +87,11 @@ def top_products_by_category(events: DataFrame, *, as_of=None, days: int = 7, k:
     Comparing the rank with a literal lets Spark plan a per-partition group
     limit before the shuffle, so only ``k`` rows per category and task move.
     """
-    ranked = product_performance(events, as_of=as_of, days=days)
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(*_by_revenue()))
     return (
-        ranked.filter(F.col("rank_in_category") <= k)
+        _product_totals(events, as_of, days)
+        .withColumn("rank_in_category", rank)
+        .filter(F.col("rank_in_category") <= k)
         .select(
             "category",
             "product_id",

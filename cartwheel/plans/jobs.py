@@ -26,7 +26,7 @@ from cartwheel.functions.schema import ENRICHED_COLUMNS
 from cartwheel.operators import quality, reports, transforms
 from cartwheel.plans import over_dataset
 from cartwheel.plans.workspace import remove_own_folder, work_dir
-from cartwheel.sources import events_json, raw_zone
+from cartwheel.sources import events_json, raw_zone, star_schema
 from cartwheel.sources.warehouse import FileWarehouse, Warehouse, load_tables, of_dates, row_counts
 from cartwheel.streaming import landing
 
@@ -251,6 +251,13 @@ def ingest_to_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_job(spark, over_dataset.stream_records(spark, data_dir), f"{base}/raw", f"{base}/rejects", warehouse)
 
 
+def star_schema_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dataset's events into an empty star schema; read facts with their dimensions back."""
+    warehouse = FileWarehouse(work_dir(spark, "star"), schema="star")
+    star_schema.load_star_schema(spark, over_dataset.storefront_events(spark, data_dir), warehouse)
+    return star_schema.read_star_schema(spark, warehouse)
+
+
 def landing_backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the dataset's stream records into an empty zone, twice; read it back."""
     base = work_dir(spark, "backfill")

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.functions.schema import WIRE_COLUMNS
-from cartwheel.operators import drift, profiling, quality, reports, transforms
+from cartwheel.operators import attribution, baskets, cohorts, drift, profiling, quality, reports, transforms
 from cartwheel.sources import raw_zone
 from cartwheel.streaming import codec
 
@@ -106,6 +106,18 @@ def funnel_summary(spark: SparkSession, data_dir: str, *, as_of=AS_OF) -> DataFr
     return reports.funnel_summary(reports.session_funnel(enriched(spark, data_dir), as_of=as_of))
 
 
+def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attribution.last_touch_attribution(storefront_events(spark, data_dir))
+
+
+def products_seen_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_seen_together(storefront_events(spark, data_dir))
+
+
+def retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.retention_by_cohort(storefront_events(spark, data_dir))
+
+
 def approx_daily_active_users(spark: SparkSession, data_dir: str, *, as_of=AS_OF) -> DataFrame:
     return profiling.approx_daily_active_users(enriched(spark, data_dir), as_of=as_of, days=30)
 

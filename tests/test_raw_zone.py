@@ -211,3 +211,20 @@ def test_per_batch_suite_reports_empty_batches(spark, tmp_dir):
     assert got[("b/one.json", "in_range", "price")] == (1, 0, 1, False)
     assert got[("b/one.json", "fresh", "timestamp")] == (1, 0, 1, False)
     assert got[("b/one.json", "in_set", "event_type")] == (1, 1, 0, True)
+
+
+def test_processed_zone_keeps_each_event_once(spark, tmp_dir):
+    from cartwheel.sources.processed_zone import build_processed_zone
+
+    root, target, rejects = (os.path.join(tmp_dir, name) for name in ("zone", "processed", "rejects"))
+    folder, body = ("2024", "02", "10", "08"), json.dumps({"event_id": "a", "timestamp": "2024-02-10T08:00:00", "price": 3, "location": {"city": "Bonn", "x": 1}})
+    _zone(spark, [_obj(folder, "1", body, OLD), _obj(folder, "2", body, OLD), _obj(folder, "3", '{"event_id": "a"}', OLD), _obj(folder, "4", "cut {", OLD)], root)
+    build_processed_zone(spark, root, target, rejects)
+    files = sorted(name for _, _, names in os.walk(target) for name in names if name.startswith("part"))
+    build_processed_zone(spark, root, target, rejects)
+    assert sorted(name for _, _, names in os.walk(target) for name in names if name.startswith("part")) == files
+    _zone(spark, [_obj(folder, "5", body, NEW), _obj(folder, "6", body.replace("Bonn", "Kiel"), NEW)], root)
+    build_processed_zone(spark, root, target, rejects)
+    got = sorted((str(r.location and r.location.city), r.price, str(r.date)) for r in spark.read.parquet(target).collect())
+    assert got == [("Bonn", 3.0, "2024-02-10"), ("Kiel", 3.0, "2024-02-10"), ("None", None, "None")]
+    assert [r.body for r in raw_zone.list_objects(spark, rejects).collect()] == ["cut {"]

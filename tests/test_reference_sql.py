@@ -18,6 +18,7 @@ RUNS.update(
         "ingest_to_warehouse": jobs.ingest_to_warehouse_run,
         "landing_backfill": jobs.landing_backfill_run,
         "dq_quarantine_rows": jobs.quarantine_run,
+        "star_schema_load": jobs.star_schema_run,
     }
 )
 
