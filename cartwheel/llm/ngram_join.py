@@ -150,7 +150,8 @@ def _segments(words: int, order, marks):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(marks.value[batch.column("mark").to_numpy()]))
+            mark = batch.column("mark").to_numpy()
+            batch = batch.filter(pa.array(marks.value[mark >> 3] >> (mark & 7) & 1).cast(pa.bool_()))
             nodes, fragments, members = [], [], []
             for grams in ngram_sets(batch.column("text"), words):
                 keys = places(order.value, grams)
@@ -165,7 +166,7 @@ def _segments(words: int, order, marks):
 
 
 def _marks(doc_ids: DataFrame) -> np.ndarray:
-    """Whether a doc_id falls on each mark."""
+    """One bit for each mark, lowest first in every byte: whether a doc_id falls on it."""
     parts = (
         doc_ids.select(_mark("doc_id").alias("mark"))
         .groupBy(F.expr(f"mark div {BITMAP}").alias("part"))
@@ -174,7 +175,7 @@ def _marks(doc_ids: DataFrame) -> np.ndarray:
     marks = np.zeros((MARKS // BITMAP, BITMAP // 8), np.uint8)
     for part, bits in parts.collect():  # at most MARKS bits
         marks[part] = np.frombuffer(bits, np.uint8)
-    return np.unpackbits(marks.ravel(), bitorder="little").astype(bool)
+    return marks.ravel()
 
 
 def _mark(doc_id: str) -> Column:
@@ -242,6 +243,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         texts.withColumn("mark", _mark("doc_id")).mapInArrow(
             _segments(words, order, marks), "doc_id bigint, node bigint, fragment bigint, members array<bigint>"
         ).write.parquet(f"{folder}/segments/{step}")
+        marks.destroy()
         _verified(left, spark.read.parquet(f"{folder}/segments/{step}"), percent).write.parquet(f"{folder}/links/step={step}")
 
     same_key = Window.partitionBy("key")
@@ -286,6 +288,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         .distinct()
     )
     write_links(pairs, 1)
+    order.destroy()
     roots = connected_components(spark.read.parquet(f"{folder}/links"))
 
     rows = profile.where("counts IS NULL")
