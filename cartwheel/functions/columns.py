@@ -113,27 +113,35 @@ def padded_parts(ts) -> dict[str, Column]:
 # --------------------------------------------------------------- money ----
 
 
-def cents(c) -> Column:
-    """A two-decimal amount as whole cents; NULL for NULL, NaN or infinity.
+# Amounts from here on have too many cents for a long.  No shop has them, but a
+# faulty record may.
+LARGEST_AMOUNT = 9e16
 
-    An amount too large for a long fails the query instead of vanishing from sums.
-    """
+
+def cents(c) -> Column:
+    """A two-decimal amount as whole cents; NULL for NULL, NaN, infinity and amounts beyond ``LARGEST_AMOUNT``."""
     v = col_of(c)
-    return F.when(~F.isnan(v) & (F.abs(v) != float("inf")), F.round(v * 100)).cast("bigint")
+    return F.when(~F.isnan(v) & (F.abs(v) < LARGEST_AMOUNT), F.round(v * 100)).cast("bigint")
 
 
 def money_sum(c) -> Column:
     """Sum of an amount exact to the cent, ignoring NULLs; NULL if all are NULL.
 
     Summing whole cents as a long keeps the total independent of partitioning
-    and of the order rows arrive in, which a floating-point sum is not.
+    and of the order rows arrive in, which a floating-point sum is not.  Amounts
+    beyond ``LARGEST_AMOUNT`` are added as they are, so they neither vanish nor
+    stop the query.
     """
-    return (F.sum(cents(c)) / F.lit(100.0)).cast("double")
+    v = col_of(c)
+    usual = (F.sum(cents(v)) / F.lit(100.0)).cast("double")
+    beyond = F.sum(F.when(~F.isnan(v) & (F.abs(v) >= LARGEST_AMOUNT) & (F.abs(v) != float("inf")), v))
+    return F.coalesce(usual + beyond, usual, beyond)
 
 
 def money_mean(c) -> Column:
-    """Mean of an amount over its non-NULL values: the exact sum over the count."""
-    return F.try_divide(F.sum(cents(c)).cast("double"), F.count(cents(c)).cast("double")) / F.lit(100.0)
+    """Mean of an amount over its finite values: the exact sum over the count."""
+    v = col_of(c)
+    return F.try_divide(money_sum(v), F.count(F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v)).cast("double"))
 
 
 def pct(n, d) -> Column:
@@ -193,7 +201,28 @@ def decode_base64_text(data) -> Column:
 
 # JSON reader options: standard JSON only (no single-quoted strings), and
 # unreadable text becomes NULL instead of failing the task.
-JSON_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+# A number as JSON writes it; also what text must look like to count as one.
+JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
+
+
+def json_text(value) -> Column:
+    """The text of a JSON value read as a variant; NULL for a value of another type."""
+    v = col_of(value)
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def json_number(value) -> Column:
+    """The number of a JSON value read as a variant; NULL for a value of another type, text included."""
+    v = col_of(value)
+    return F.when(F.schema_of_variant(v).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(v, "$", "double"))
+
+
+def number_of_text(text) -> Column:
+    """The number that a text writes; NULL for other text."""
+    t = col_of(text)
+    return F.when(t.rlike(JSON_NUMBER), t.try_cast("double"))
 
 
 def is_json_object(text) -> Column:

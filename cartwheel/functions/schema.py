@@ -65,3 +65,12 @@ def text_schema(fields) -> T.StructType:
         return T.StringType()
 
     return T.StructType([T.StructField(n, as_text(t)) for n, t in fields])
+
+
+def variant_ddl(fields) -> str:
+    """The fields for a JSON reader that keeps each value with its JSON type, for a check before it is converted."""
+
+    def kind(t) -> str:
+        return f"struct<{', '.join(f'`{f.name}` {kind(f.dataType)}' for f in t.fields)}>" if isinstance(t, T.StructType) else "variant"
+
+    return ", ".join(f"`{name}` {kind(t)}" for name, t in fields)

@@ -26,13 +26,13 @@ def last_touch_attribution(events: DataFrame, *, within_hours: int = 720) -> Dat
         F.expr("unix_micros(timestamp) div 3600000000").alias("hour"),
         F.when(C.is_type("ad_click"), F.col("ad_campaign_id")).alias("campaign"),
         F.when(C.is_type("purchase"), F.lit(1)).alias("purchase"),
-        F.when(C.is_type("purchase"), C.cents("revenue")).alias("cents"),
+        F.when(C.is_type("purchase"), F.col("revenue")).alias("revenue"),
     )
     # What one user did at one instant is one row, however often it was delivered.
     moments = (
         moments.where("purchase = 1 OR (campaign IS NOT NULL AND user_id IS NOT NULL AND at IS NOT NULL)")
         .groupBy("user_id", "at", "hour")
-        .agg(F.min("campaign").alias("campaign"), F.sum("purchase").alias("conversions"), F.sum("cents").alias("cents"))
+        .agg(F.min("campaign").alias("campaign"), F.sum("purchase").alias("conversions"), C.money_sum("revenue").alias("revenue"))
     )
     known = moments.where("user_id IS NOT NULL AND at IS NOT NULL").withColumn(
         "touch", F.when(F.col("campaign").isNotNull(), F.struct("at", "campaign"))
@@ -44,10 +44,10 @@ def last_touch_attribution(events: DataFrame, *, within_hours: int = 720) -> Dat
     before = before.select("user_id", "hour", F.last("latest", ignorenulls=True).over(hours).alias("earlier"))
     touch = F.coalesce("touch", "earlier")
     recent = F.when(F.col("at") - touch["at"] <= within_hours * C.MICROS_PER_HOUR, touch["campaign"])
-    credited = so_far.join(before, ["user_id", "hour"]).select(recent.alias("ad_campaign_id"), "conversions", "cents")
+    credited = so_far.join(before, ["user_id", "hour"]).select(recent.alias("ad_campaign_id"), "conversions", "revenue")
     lost = moments.where("conversions IS NOT NULL AND (user_id IS NULL OR at IS NULL)")
     return (
-        credited.unionByName(lost.select(F.lit(None).cast("string").alias("ad_campaign_id"), "conversions", "cents"))
+        credited.unionByName(lost.select(F.lit(None).cast("string").alias("ad_campaign_id"), "conversions", "revenue"))
         .groupBy("ad_campaign_id")
-        .agg(F.sum("conversions").alias("conversions"), (F.sum("cents") / F.lit(100.0)).cast("double").alias("attributed_revenue"))
+        .agg(F.sum("conversions").alias("conversions"), C.money_sum("revenue").alias("attributed_revenue"))
     )

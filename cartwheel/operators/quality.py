@@ -97,7 +97,7 @@ def unexpected(df: DataFrame, rule: Rule) -> Column:
         allowed = [F.lit(v) for v in (rule.value_set or ()) if v is not None]
         return present & ~c.isin(*allowed) if allowed else present
     if rule.rule_type == "in_range":
-        value = c.try_cast("double") if isinstance(kind, T.StringType) else c
+        value = C.number_of_text(c) if isinstance(kind, T.StringType) else c
         broken = value.isNull()
         if rule.min_value is not None:
             broken = broken | (value < F.lit(float(rule.min_value)))

@@ -163,22 +163,22 @@ def campaign_effectiveness(
         .agg(
             _users().alias("unique_users_reached"),
             F.count(F.lit(1)).alias("total_ad_interactions"),
-            F.sum(C.cents("revenue")).alias("_cents"),
+            C.money_sum("revenue").alias("attributed_revenue"),
             C.count_where(C.is_type("purchase")).alias("conversions"),
         )
         .filter(F.col("total_ad_interactions") >= min_interactions)
     )
     # Revenue per interaction divides exact cents as a decimal, so the half-up
     # rounding sees the true quotient.
-    per_interaction = F.round(
-        F.col("_cents").cast("decimal(20,0)") / F.col("total_ad_interactions").cast("decimal(20,0)") / 100, 2
-    ).cast("double")
+    revenue, interactions = F.col("attributed_revenue"), F.col("total_ad_interactions")
+    exact = F.round(F.round(revenue * 100).try_cast("decimal(20,0)") / interactions.cast("decimal(20,0)") / 100, 2)
+    per_interaction = F.coalesce(exact.cast("double"), F.round(revenue / interactions, 2))
     return (
         per_campaign.select(
             "ad_campaign_id",
             "unique_users_reached",
             "total_ad_interactions",
-            (F.col("_cents") / F.lit(100.0)).cast("double").alias("attributed_revenue"),
+            "attributed_revenue",
             "conversions",
             per_interaction.alias("revenue_per_interaction"),
             C.pct("conversions", "total_ad_interactions").alias("conversion_rate_pct"),

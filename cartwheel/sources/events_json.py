@@ -18,32 +18,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.functions import columns as C
-from cartwheel.functions.schema import EVENT_FIELDS, WIRE_FIELDS
+from cartwheel.functions.schema import EVENT_FIELDS, WIRE_FIELDS, variant_ddl
 
 
-def _ddl(fields, text_fields: Sequence[str] = ("timestamp",), all_text: bool = False) -> str:
-    parts = []
-    for name, kind in fields:
-        if all_text and not isinstance(kind, T.StructType):
-            sql = "string"
-        elif name in text_fields:
-            sql = "string"
-        else:
-            sql = kind.simpleString()
-        parts.append(f"`{name}`: {sql}")
-    return ", ".join(parts)
+def event_columns(event: Column, fields=EVENT_FIELDS, *, numeric_text: bool = False) -> list[Column]:
+    """Typed columns of an event read with :func:`~cartwheel.functions.schema.variant_ddl`.
 
+    A value whose JSON type does not fit its column is NULL.  With
+    ``numeric_text`` a number may also be written as text.
+    """
+
+    def typed(value: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, T.StructType):
+            return F.when(value.isNotNull(), F.struct(*[typed(value[f.name], f.dataType).alias(f.name) for f in kind.fields]))
+        if isinstance(kind, T.TimestampType):
+            return C.parse_iso_time(C.json_text(value))
+        if isinstance(kind, T.DoubleType):
+            return F.coalesce(C.json_number(value), C.number_of_text(C.json_text(value))) if numeric_text else C.json_number(value)
+        return C.json_text(value)
+
+    return [typed(event[name], kind).alias(name) for name, kind in fields]
 
-def parse_events(lines: DataFrame, column: str = "value", *, fields=EVENT_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+
+def parse_events(
+    lines: DataFrame, column: str = "value", *, fields=EVENT_FIELDS, keep: Sequence[str] = (), numeric_text: bool = False
+) -> DataFrame:
     """Typed events from one JSON object per row of ``column``."""
     # The parsed array is its own column, so each line is parsed once.
-    arrays = lines.select(*keep, F.col(column).alias("_text"), C.object_array(F.col(column), _ddl(fields)).alias("_parsed"))
+    arrays = lines.select(*keep, F.col(column).alias("_text"), C.object_array(F.col(column), variant_ddl(fields)).alias("_parsed"))
     parsed = arrays.select(*keep, C.only_object("_parsed", "_text").alias("_event"))
-    out: list[Column] = []
-    for name, _ in fields:
-        value = F.col("_event")[name]
-        out.append((C.parse_iso_time(value) if name == "timestamp" else value).alias(name))
-    return parsed.select(*keep, *out)
+    return parsed.select(*keep, *event_columns(F.col("_event"), fields, numeric_text=numeric_text))
 
 
 def folder_glob(first: dt.date, last: dt.date) -> str:
@@ -127,17 +131,22 @@ def read_batch_files(spark: SparkSession, root: str) -> DataFrame:
     """
     df = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     tail = root.split("://", 1)[-1].rstrip("/") + "/"
-    file_path = F.col("_metadata.file_path")
+    # File paths come percent-encoded, but with a plus sign as itself.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     start = F.locate(tail, file_path) + F.lit(len(tail))
     return df.select(F.substr(file_path, start).alias("batch_key"), F.col("value").alias("body"))
 
 
 def is_batch_array(body) -> Column:
-    """True when the body is one JSON array."""
+    """True when the body is exactly one JSON array, surrounding space allowed.
+
+    The body and its own hash are read as an array of two, which trailing
+    content or a second array would change.
+    """
     b = C.col_of(body)
-    return F.coalesce(
-        b.rlike(r"^\s*\[") & F.from_json(b, "array<string>", C.JSON_STRICT).isNotNull(), F.lit(False)
-    )
+    mark = F.xxhash64(b).cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), b, F.lit(","), mark, F.lit("]")), "array<string>", C.JSON_STRICT)
+    return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == mark) & b.rlike(r"^\s*\["), F.lit(False))
 
 
 def invalid_batches(batches: DataFrame) -> DataFrame:
@@ -145,6 +154,16 @@ def invalid_batches(batches: DataFrame) -> DataFrame:
     return batches.filter(~is_batch_array("body")).select("batch_key")
 
 
+def batch_elements(batches: DataFrame) -> DataFrame:
+    """One row per element of each valid batch array, as JSON text: ``batch_key`` and ``element``; an empty array has one NULL."""
+    valid = batches.filter(is_batch_array("body"))
+    return valid.select("batch_key", F.explode_outer(F.from_json("body", "array<string>", C.JSON_STRICT)).alias("element"))
+
+
+def _is_object(element: str) -> Column:
+    return F.coalesce(F.col(element).rlike(r"^\s*\{"), F.lit(False))
+
+
 def batch_text_events(batches: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """One row per object element of each valid batch array, every field as text.
 
@@ -153,38 +172,20 @@ def batch_text_events(batches: DataFrame, *, keep_empty: bool = False) -> DataFr
     valid batch without objects still gives one row, flagged by
     ``is_element`` false, so per-batch counts can report it.
     """
-    valid = batches.filter(is_batch_array("body"))
-    explode = F.explode_outer if keep_empty else F.explode
-    elements = valid.select("batch_key", explode(F.from_json("body", "array<string>", C.JSON_STRICT)).alias("_e"))
-    is_object = F.coalesce(F.col("_e").rlike(r"^\s*\{"), F.lit(False))
-    if keep_empty:
-        elements = elements.withColumn("is_element", is_object)
-    else:
-        elements = elements.filter(is_object)
-    extra = ["is_element"] if keep_empty else []
-    arrays = elements.select("batch_key", *extra, "_e", C.object_array(F.col("_e"), _ddl(EVENT_FIELDS, all_text=True)).alias("_parsed"))
-    parsed = arrays.select("batch_key", *extra, C.only_object("_parsed", "_e").alias("_event"))
-    return parsed.select("batch_key", *extra, *[F.col("_event")[name].alias(name) for name, _ in EVENT_FIELDS])
+    elements = batch_elements(batches).withColumn("is_element", _is_object("element"))
+    keep = ["batch_key", "is_element"] if keep_empty else ["batch_key"]
+    if not keep_empty:
+        elements = elements.filter("is_element")
+    ddl = ", ".join(f"`{name}`: string" for name, _ in EVENT_FIELDS)
+    arrays = elements.select(*keep, "element", C.object_array("element", ddl).alias("_parsed"))
+    parsed = arrays.select(*keep, C.only_object("_parsed", "element").alias("_event"))
+    return parsed.select(*keep, *[F.col("_event")[name].alias(name) for name, _ in EVENT_FIELDS])
 
 
-def typed_batch_events(text_events: DataFrame) -> DataFrame:
-    """Batch events typed by the fixed schema.
+def scan_json_array(batches: DataFrame) -> DataFrame:
+    """Typed event rows of every valid batch file, with its ``batch_key``.
 
-    Numeric text in ``price`` or ``revenue`` becomes its number and other
-    text NULL; ``timestamp`` is parsed as ISO-8601 time text.
+    A number may be written as text in ``price`` and ``revenue``.
     """
-    out = []
-    for name, kind in EVENT_FIELDS:
-        c = F.col(name)
-        if name == "timestamp":
-            out.append(C.parse_iso_time(c).alias(name))
-        elif isinstance(kind, T.DoubleType):
-            out.append(c.try_cast("double").alias(name))
-        else:
-            out.append(c.alias(name))
-    return text_events.select("batch_key", *out)
-
-
-def scan_json_array(batches: DataFrame) -> DataFrame:
-    """Typed event rows of every valid batch file, with its ``batch_key``."""
-    return typed_batch_events(batch_text_events(batches))
+    objects = batch_elements(batches).filter(_is_object("element"))
+    return parse_events(objects, "element", keep=("batch_key",), numeric_text=True)

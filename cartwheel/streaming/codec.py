@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
-from cartwheel.functions.schema import EVENT_FIELDS, WIRE_COLUMNS
+from cartwheel.functions.schema import EVENT_FIELDS, WIRE_COLUMNS, variant_ddl
+from cartwheel.sources.events_json import event_columns
 
 # JSON writer options that keep NULL fields and all six fractional digits
 # of a timestamp, written in UTC.
@@ -161,13 +162,9 @@ def payload_events(payloads: DataFrame, payload: str = "payload", *, keep: tuple
     a value of the wrong JSON type (a price as text) is NULL.  Time text
     without an offset is UTC; 'Z' or an offset converts to UTC.
     """
-    fields = [(n, "string" if n == "timestamp" else t.simpleString()) for n, t in EVENT_FIELDS]
-    schema = ", ".join(f"`{n}` {t}" for n, t in fields)
     # The parsed struct is its own column, so each payload is parsed once.
-    parsed = payloads.select(*keep, F.from_json(F.col(payload), schema, C.JSON_STRICT).alias("_event"))
-    e = F.col("_event")
-    out = [e[n].alias(n) if n != "timestamp" else C.parse_iso_time(e[n]).alias(n) for n, _ in EVENT_FIELDS]
-    return parsed.select(*keep, *out)
+    parsed = payloads.select(*keep, F.from_json(F.col(payload), variant_ddl(EVENT_FIELDS), C.JSON_STRICT).alias("_event"))
+    return parsed.select(*keep, *event_columns(F.col("_event")))
 
 
 def valid_events(records: DataFrame, *, keep: tuple = ()) -> DataFrame:
