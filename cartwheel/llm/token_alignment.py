@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,7 +26,7 @@ from cartwheel.plans.workspace import work_dir
 #: Linked id pairs whose counts every task has at hand; the counts of all others come by a join.
 FREQUENT_LINKS = 1 << 20
 #: Characters of text that are looked at together, that one call encodes, and of words that a task keeps.
-CHUNK, CALL, KEPT = 2 << 20, 1 << 13, 6 << 20
+CHUNK, CALL, KEPT = 1 << 20, 1 << 13, 3 << 20
 
 _WORD_END = re.compile(r"(?<=\S)(?= \s*\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -196,12 +197,12 @@ def _align_texts(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*shared.value)
         for batch in batches:
-            texts = [text.as_py() or "" for text in batch.column("text")]
-            ends = np.cumsum(list(map(len, texts)))
+            texts = batch.column("text").fill_null("")
+            ends = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
             start = 0
             while start < len(texts):
                 stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + CHUNK, "right")))
-                yield part(aligner, batch.column("doc_id").slice(start, stop - start), texts[start:stop])
+                yield part(aligner, batch.column("doc_id").slice(start, stop - start), texts.slice(start, stop - start).to_pylist())
                 start = stop
 
     return run
