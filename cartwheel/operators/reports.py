@@ -187,6 +187,18 @@ def campaign_effectiveness(
     )
 
 
+def campaign_daily_rollup(events: DataFrame) -> DataFrame:
+    """Interactions, reach and revenue per campaign and date: the daily series behind :func:`campaign_effectiveness`.
+
+    Every campaign and date stays, however few its rows; NULL is a date of its own.
+    """
+    return events.filter(F.col("ad_campaign_id").isNotNull()).groupBy("ad_campaign_id", "date").agg(
+        F.count(F.lit(1)).alias("total_ad_interactions"),
+        _users().alias("unique_users_reached"),
+        C.money_sum("revenue").alias("attributed_revenue"),
+    )
+
+
 def device_performance(events: DataFrame, *, as_of=None, days: int = 7) -> DataFrame:
     """Users, mean revenue per event, purchases, page views and conversion per device.
 

@@ -90,6 +90,10 @@ def campaign_effectiveness(spark: SparkSession, data_dir: str, *, as_of=AS_OF) -
     return reports.campaign_effectiveness(enriched(spark, data_dir), as_of=as_of)
 
 
+def campaign_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.campaign_daily_rollup(enriched(spark, data_dir))
+
+
 def device_performance(spark: SparkSession, data_dir: str, *, as_of=AS_OF) -> DataFrame:
     return reports.device_performance(enriched(spark, data_dir), as_of=as_of)
 
