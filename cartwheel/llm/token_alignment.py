@@ -11,12 +11,13 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -27,6 +28,8 @@ from cartwheel.plans.workspace import work_dir
 FREQUENT_LINKS = 1 << 20
 #: Characters of text that are looked at together, that one call encodes, and of words that a task keeps.
 CHUNK, CALL, KEPT = 1 << 20, 1 << 13, 3 << 20
+#: Stored parts, each of about CHUNK characters, that a task reads together.
+PARTS_AT_ONCE = 4
 
 _WORD_END = re.compile(r"(?<=\S)(?= \s*\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -246,6 +249,18 @@ def _look_up(known):
     return run
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python a few rows at a time, as each row of the stored parts holds megabytes."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, PARTS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def align_tokens(docs: DataFrame, tokenizer_path: str, pieces_path: str, frequent: int = FREQUENT_LINKS) -> DataFrame:
     """Align the tokens of every whole text of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -269,7 +284,8 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, pieces_path: str, frequen
     aligned.write.parquet(f"{folder}/aligned", compression="zstd")
     aligned = spark.read.schema(aligned.schema).parquet(f"{folder}/aligned")
     counted = aligned.select("words", "links", "n_word_links").mapInArrow(_count_links, "pair bigint, n bigint")
-    counted.groupBy("pair").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/links")
+    with _small_batches(spark):
+        counted.groupBy("pair").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/links")
     level = F.floor(4 * F.log2("n"))
     links = spark.read.parquet(f"{folder}/links").withColumns({"piece": F.col("pair") % (1 << 32), "level": level})
     # One row per id of the second vocabulary, so small whatever the texts.
@@ -281,12 +297,14 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, pieces_path: str, frequen
     lowest = sizes[kept - 1].level if kept else 1 << 10
     table = rated.where(F.col("level") >= lowest).orderBy("pair").select("pair", "n", "best").toArrow()
     known = spark.sparkContext.broadcast(tuple(column.to_numpy() for column in table.columns))
-    found = aligned.mapInArrow(_look_up(known), _RESULT)
+    with _small_batches(spark):
+        found = aligned.mapInArrow(_look_up(known), _RESULT).withColumn("row", F.monotonically_increasing_id())
+        found.write.parquet(f"{folder}/texts")
+    known.destroy()
+    found = spark.read.parquet(f"{folder}/texts")
     if kept == len(sizes):
-        return found.drop("rare")
+        return found.drop("row", "rare")
     # Rare pairs have few links each, so no key of this join is hot.
-    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
-    found = spark.read.parquet(f"{folder}/texts")
     rare = found.select("row", F.explode("rare").alias("pair")).join(rated.where(F.col("level") < lowest), "pair")
     rare = rare.groupBy("row").agg(F.sum("n").alias("rare_sum"), F.sum("best").alias("rare_best"))
     add = lambda name, more: F.expr(f"{name} + coalesce({more}, 0)").alias(name)
