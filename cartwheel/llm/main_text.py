@@ -2,11 +2,16 @@
 
 First pass: every block is judged by itself.  Blocks of menus, footers, forms,
 adverts or comments and blocks made of links are boilerplate; long blocks with
-many stop words are text; the rest, short ones mostly, stays undecided.  Second
-pass: undecided blocks take the label of their nearest decided neighbour.  On a
-page that marks its article, only blocks inside it can be text.  An element whose
-name says boilerplate, but which holds the article or all the long text of the
-page, is read like any other.
+many stop words are text; the rest, short ones mostly, stays undecided.  Stop words
+are known for some languages that are written in Latin letters; in other scripts,
+and on pages where no block has enough of them, long blocks with the marks that end
+sentences are text.  Second pass: undecided blocks take the label of their nearest
+decided neighbour; where nothing was found to be text, all of them are.
+
+On a page that marks its article, only blocks inside it can be text, unless far more
+long text stands outside, as with a teaser.  An element whose name says
+boilerplate, but which holds the article or all the long text of the page, is read
+like any other.
 """
 
 from __future__ import annotations
@@ -18,13 +23,20 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Very common words of English, German, French and Spanish.
+#: Very common words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset(
     """the of and to in a is that it for on was with as be by this are at or from his not have an they which one you
     der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass
     le la les de des du et en un une que qui est pour dans pas sur au par avec ce il ne se plus son
-    el los las y del que en una por con no su para es al lo como más o pero sus""".split()
+    el los las y del que en una por con no su para es al lo como más o pero sus
+    il di che e la per un non sono della con si da come anche più ma nel alla gli
+    o a os as do da dos em um uma não com se na no mais por ao
+    het een van ik niet dat op te zijn met voor er maar om aan ook bij""".split()
 )
+#: Letters of other scripts than Latin; those of scripts that put no spaces between words say as much as three others.
+_OTHER_SCRIPT = re.compile(r"[\u0370-\u1dff\u2c00-\u2dff\u3040-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_SENTENCE_END = re.compile(r"[.!?\u037e\u0589\u061f\u06d4\u0964\u1362\u17d4\u3002\uff01\uff0e\uff1f](?:[\s\W]|\Z)|[\u3002\uff01\uff1f]|[\u0e00-\u0eff]{9}")
 #: Elements whose whole content is never shown as text.
 _HIDDEN = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|select|textarea|title"
 #: Elements around the main text, and words in class, id or role that mark such parts; has-sidebar or comments-open only tell a state.
@@ -46,6 +58,8 @@ _MARKUP = re.compile(
 )
 #: A block is long from this many characters on; as text it has this share of stop words, and less than this share of link text.
 LONG, STOP_DENSITY, LINK_DENSITY = 70, 0.2, 0.5
+#: What is marked as the article is a teaser if the long text outside it is more than this many times as long.
+TEASER = 2
 
 
 class _Block:
@@ -101,9 +115,14 @@ def blocks(html: str, overruled: frozenset[int] = frozenset()) -> list[_Block]:
 
 def _reads_as_text(block: _Block) -> bool:
     """Whether a block is long and has many stop words, or stands in the article."""
-    if len(block.text) < LONG or block.linked > LINK_DENSITY * sum(map(len, block.parts)):
+    text = block.text
+    if block.linked > LINK_DENSITY * sum(map(len, block.parts)):
         return False
-    words = [word.strip(".,;:!?\"'()[]#$%&*|-").lower() for word in block.text.split()]
+    if not text.isascii() and 2 * len(_OTHER_SCRIPT.findall(text)) > sum(map(str.isalpha, text)):
+        return len(text) + 2 * len(_UNSPACED.findall(text)) >= LONG and (block.article or bool(_SENTENCE_END.search(text)))
+    if len(text) < LONG:
+        return False
+    words = [word.strip(".,;:!?\"'()[]#$%&*|-").lower() for word in text.split()]
     return block.article or sum(word in STOP_WORDS for word in words) >= STOP_DENSITY * len(words)
 
 
@@ -136,8 +155,20 @@ def main_text(html: str | None) -> str:
         overruled |= {place}
         found = blocks(html, overruled)
     if any(block.article for block in found):
-        found = [block for block in found if block.article]
+        inside = sum(len(block.text) for block in found if block.article and not block.boilerplate)
+        outside = sum(len(block.text) for block in found if not block.article and _by_itself(block))
+        if outside <= TEASER * inside:
+            found = [block for block in found if block.article]
+        else:
+            for block in found:
+                block.article = False
     labels = [_by_itself(block) for block in found]
+    if True not in labels:
+        # In a language without known stop words, sentences tell text; on a page of few words, all that stands there is text.
+        sentences = [label is None and len(block.text) >= LONG and bool(_SENTENCE_END.search(block.text)) for block, label in zip(found, labels)]
+        if not any(sentences):
+            return "\n".join(block.text for block, label in zip(found, labels) if label is None)
+        labels = [sentence or label for sentence, label in zip(sentences, labels)]
     nearest: list[tuple[float, bool]] = []
     for order in (range(len(found)), reversed(range(len(found)))):
         distance, label, seen = float("inf"), found[0].article if found else False, {}
@@ -171,7 +202,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The whole page is read.  Character references are decoded, white space in a
     block becomes one space, and blocks are joined by a line break in the order
-    of the page.  A null or empty page, or one without main text, gives empty
+    of the page.  A null or empty page, or one of boilerplate alone, gives empty
     text.  Each row stands alone, so repeated rows give repeated results.
     """
     return pages.select("page_id", "url", "html").mapInArrow(_extract, "page_id bigint, url string, text string, n_chars bigint")
