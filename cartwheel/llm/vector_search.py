@@ -20,7 +20,10 @@ from cartwheel.plans.workspace import work_dir
 #: Vectors in a block, and lists merged at once.
 BLOCK, FAN_IN = 4096, 16
 
-LISTS = "queries int, shard int, query_id array<bigint>, best_id array<bigint>, best_score array<bigint>"
+#: Score of what is no candidate.
+NONE = np.iinfo(np.int64).min
+
+LISTS = "queries int, shard int, query_row array<bigint>, query_id array<bigint>, best_id array<bigint>, best_score array<bigint>"
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -41,60 +44,63 @@ def products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row the k highest scores, ties to smaller ids; scores of the lowest long are no candidates and come last."""
-    by_id = np.argsort(ids, axis=-1, kind="stable")
-    ids, scores = np.take_along_axis(ids, by_id, -1), np.take_along_axis(scores, by_id, -1)
+    """Per row the k highest scores, ties to earlier columns; scores of NONE come last."""
     if scores.shape[1] > 4 * k and np.abs(scores[scores != NONE]).max(initial=0) < 2**62 // scores.shape[1]:
-        # One number orders by score, then by id: the selection need not sort whole rows.
-        order = np.where(scores == NONE, -(2**62), scores) * 1
-        order = np.where(scores == NONE, NONE, order * scores.shape[1] - np.arange(scores.shape[1]))
-        chosen = np.argpartition(order, -k, axis=1)[:, -k:]
+        # One number orders by score, then by column: the selection need not sort whole rows.
+        order = np.where(scores == NONE, 0, scores) * scores.shape[1] - np.arange(scores.shape[1])
+        chosen = np.argpartition(np.where(scores == NONE, NONE, order), -k, axis=1)[:, -k:]
         chosen.sort(axis=1)
         ids, scores = np.take_along_axis(ids, chosen, 1), np.take_along_axis(scores, chosen, 1)
     order = np.argsort(-np.maximum(scores, NONE + 1), axis=1, kind="stable")[:, :k]
     return np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
 
 
-NONE = np.iinfo(np.int64).min
+def _lists(key: tuple, query_rows: np.ndarray, query_ids: np.ndarray, found: tuple[np.ndarray, np.ndarray]) -> pd.DataFrame:
+    columns = {"query_row": query_rows, "query_id": query_ids, "best_id": found[0].ravel(), "best_score": found[1].ravel()}
+    return pd.DataFrame({"queries": [key[0]], "shard": [key[1]], **{name: [values] for name, values in columns.items()}})
 
 
 def _tile(k: int):
     def run(key: tuple, queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(candidates):
-            return pd.DataFrame(columns=["queries", "shard", "query_id", "best_id", "best_score"])
+            return pd.DataFrame(columns=["queries", "shard", "query_row", "query_id", "best_id", "best_score"])
+        candidates = candidates.sort_values("id")
         width = int(max(queries["vector"].str.len().max(), candidates["vector"].str.len().max()))
-        query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
+        query_rows, ids = queries["row"].to_numpy(), candidates["id"].to_numpy()
         scores = products(_matrix(queries["vector"], width), _matrix(candidates["vector"], width))
-        scores[query_ids[:, None] == ids[None, :]] = NONE
-        best_id, best_score = best(scores, np.broadcast_to(ids, scores.shape), k)
-        return pd.DataFrame({"queries": [key[0]], "shard": [key[1]], "query_id": [query_ids], "best_id": [best_id.ravel()], "best_score": [best_score.ravel()]})
+        scores[query_rows[:, None] == candidates["row"].to_numpy()[None, :]] = NONE
+        return _lists(key, query_rows, queries["id"].to_numpy(), best(scores, np.broadcast_to(ids, scores.shape), k))
 
     return run
 
 
 def _merge(k: int):
     def run(key: tuple, lists: pd.DataFrame) -> pd.DataFrame:
-        query_ids = lists["query_id"].iloc[0]
-        order = np.argsort(query_ids)
         stacked = []
         for row in lists.itertuples():
-            own = np.argsort(row.query_id)
-            stacked.append([np.asarray(x).reshape(len(query_ids), -1)[own] for x in (row.best_id, row.best_score)])
-        best_id, best_score = best(np.hstack([s for _, s in stacked]), np.hstack([i for i, _ in stacked]), k)
-        return pd.DataFrame({"queries": [key[0]], "shard": [key[1]], "query_id": [query_ids[order]], "best_id": [best_id.ravel()], "best_score": [best_score.ravel()]})
+            own = np.argsort(row.query_row)
+            stacked.append([np.asarray(x).reshape(len(own), -1)[own] for x in (row.best_id, row.best_score)])
+        ids, scores = (np.hstack(x) for x in zip(*stacked))
+        by_id = np.argsort(ids, axis=1, kind="stable")
+        found = best(np.take_along_axis(scores, by_id, 1), np.take_along_axis(ids, by_id, 1), k)
+        first = lists.iloc[0]
+        own = np.argsort(first["query_row"])
+        return _lists(key, first["query_row"][own], first["query_id"][own], found)
 
     return run
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, block: int = BLOCK) -> DataFrame:
     """The k best other rows of ``vectors`` (vec_id, embedding; other columns are ignored) for every query row.
 
     Components x count as floor(scale * x).  The score is the inner product,
     missing components of a shorter vector counting as 0; ties go to the smaller
     vec_id.  Returns query_id, rank (from 1), vec_id and score.  Rows whose
     vec_id or vector is null, or whose vector holds a null or non-finite
-    component, take no part.  Of rows that repeat a vec_id, the one with the
-    smallest vector counts.  An empty table gives an empty result.
+    component, take no part.  Rows that repeat a vec_id are rows like any other:
+    each is a candidate of the others, and has a list of its own if it is a
+    query.  ``block`` is the number of vectors on each side of a tile.  An empty
+    table gives an empty result.
     """
     spark = vectors.sparkSession
     folder = work_dir(spark, "vector-search")
@@ -102,18 +108,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     (
         vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
-        .select(F.col("vec_id").alias("id"), floored.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-        .groupBy("id")
-        .agg(F.min("vector").alias("vector"), F.first("is_query").alias("is_query"))
+        .select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").alias("id"), floored.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
         .write.parquet(folder)
     )
     rows = spark.read.parquet(folder)
     n, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    shards, tiles = max(1, -(-n // BLOCK)), max(1, -(-n_queries // BLOCK))
-    number = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    shards, tiles = max(1, -(-n // block)), max(1, -(-n_queries // block))
+    number = lambda parts: F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    asked = rows.where("is_query").select("id", "vector", number(tiles).alias("queries"), every(shards).alias("shard"))
-    given = spark.read.parquet(folder).select("id", "vector", number(shards).alias("shard"), every(tiles).alias("queries"))
+    asked = rows.where("is_query").select("row", "id", "vector", number(tiles).alias("queries"), every(shards).alias("shard"))
+    given = spark.read.parquet(folder).select("row", "id", "vector", number(shards).alias("shard"), every(tiles).alias("queries"))
     lists = asked.groupBy("queries", "shard").cogroup(given.groupBy("queries", "shard")).applyInPandas(_tile(k), LISTS)
     while shards > 1:
         shards = -(-shards // FAN_IN)
