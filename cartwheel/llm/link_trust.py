@@ -4,7 +4,8 @@ Pages that a rule allows make their host a trusted seed, pages that a rule
 blocks a distrusted one; hosts known from links only are judged by the addresses
 that the links name.  Trust follows the links between hosts (personalised
 PageRank); distrust runs against them, to the hosts that link to bad ones.  A
-host whose distrust exceeds its trust by more than a threshold is blocked.
+host is blocked when its distrust exceeds its trust and more than a small share of
+its links lead to blocked hosts, so one bad link among many does no harm.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ Rules = Sequence[tuple[str, str, str]]
 DAMPING = 0.85
 #: Steps between two looks at the change, and the summed change at which trust has settled.
 STEPS, TOLERANCE = 6, 1e-4
+#: A host is blocked for its links only if at least this share of them leads to blocked hosts, directly or by others.
+BAD_SHARE = 0.1
 
 
 def ascii_lower(column: Column) -> Column:
@@ -71,22 +74,31 @@ def host_links(hosts: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
-    """(host, trust, distrust) by PageRank over ``links`` (source, target, n), with working data in ``folder``.
+    """(host, trust, distrust, bad_links) by PageRank over ``links`` (source, target, n), with working data in ``folder``.
 
     ``seeds`` (host, trusted, blocked) says where the walks start: trust follows
-    the links and distrust runs against them.  Hosts that neither reaches are left
-    out.  The steps end when the values have settled and no new host is reached.
+    the links and distrust runs against them.  ``bad_links`` is the chance that a
+    reader who follows links from the host comes to a blocked page, giving up at
+    each step as often as the walks of trust do; for seeds it is the blocked share
+    of their judged pages.  Hosts that nothing reaches are left out.  The steps
+    end when the values have settled and no new host is reached.
     """
     read = links.sparkSession.read.parquet
     ways = links.selectExpr("'trust' AS kind", "source AS host", "target", "n").unionByName(
         links.selectExpr("'distrust' AS kind", "target AS host", "source AS target", "n")
     )
-    ways.join(ways.groupBy("kind", "host").agg(F.sum("n").alias("whole")), ["kind", "host"]).write.parquet(f"{folder}/ways")
+    ways = ways.join(ways.groupBy("kind", "host").agg(F.sum("n").alias("whole")), ["kind", "host"])
+    # The share of a host's links that lead to bad ones: a link weighs by the links of the host that has it.
+    shares = ways.where("kind = 'trust'").selectExpr("'bad_links' AS kind", "target AS host", "host AS target", "n", "whole")
+    shares = shares.join(seeds.selectExpr("host AS target"), "target", "left_anti")
+    ways.unionByName(shares).write.parquet(f"{folder}/ways")
     start = seeds.selectExpr("host", "stack(2, 'trust', trusted, 'distrust', blocked) AS (kind, pages)").where("pages > 0")
     start = start.join(F.broadcast(start.groupBy("kind").agg(F.sum("pages").alias("whole"))), "kind").selectExpr("kind", "host", "pages / whole AS value")
+    judged = seeds.where("blocked > 0").selectExpr("'bad_links' AS kind", "host", "blocked / (trusted + blocked) AS value")
+    start = start.unionByName(judged)
     start.write.parquet(f"{folder}/0")
     ways, start = read(f"{folder}/ways"), read(f"{folder}/0")
-    fresh = start.selectExpr("kind", "host", f"{1 - DAMPING}D * value AS value")
+    fresh = start.selectExpr("kind", "host", f"if(kind = 'bad_links', 1D, {1 - DAMPING}D) * value AS value")
     before, settled, steps = start, False, 0
     while not settled:
         state = before
@@ -98,19 +110,23 @@ def spread(links: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
         state = read(f"{folder}/{steps}")
         changes = state.unionByName(before.selectExpr("kind", "host", "-value AS value")).groupBy("kind", "host")
         changes = changes.agg(F.abs(F.sum("value")).alias("change"), (F.count("*") == 1).alias("new"))
-        settled = changes.agg(F.coalesce(F.sum("change") < TOLERANCE, F.lit(True)) & ~F.coalesce(F.max("new"), F.lit(False))).first()[0]
+        # Trust and distrust add up to 1 over all hosts; shares of links stand for themselves.
+        ranks, shares = (F.when(F.col("kind") != "bad_links", F.col("change")), F.when(F.col("kind") == "bad_links", F.col("change")))
+        moving = F.greatest(F.coalesce(F.sum(ranks), F.lit(0.0)), F.coalesce(F.max(shares), F.lit(0.0)))
+        settled = changes.agg((moving < TOLERANCE) & ~F.coalesce(F.max("new"), F.lit(False))).first()[0]
         before = state
     value = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0)).alias(kind)
-    return state.groupBy("host").agg(value("trust"), value("distrust"))
+    return state.groupBy("host").agg(value("trust"), value("distrust"), value("bad_links"))
 
 
 def judge_urls(pages: DataFrame, rules: Rules, threshold: float = 1.0) -> DataFrame:
     """The verdict on every row of ``pages`` (page_id, url, html; other columns are ignored).
 
     Returns page_id, host, path, rule (the longest that fits, else null),
-    verdict (``allow`` or ``block``), trust and distrust.  Without a rule, a
-    page is blocked when the distrust of its host exceeds ``threshold`` times
-    its trust, so pages that no link connects with a blocked one are allowed.
+    verdict (``allow`` or ``block``), trust, distrust and bad_links.  Without a
+    rule, a page is blocked when the distrust of its host exceeds ``threshold``
+    times its trust and ``bad_links`` is BAD_SHARE or more, so pages that no link
+    connects with a blocked one are allowed.  An empty table gives an empty result.
     A null url, or one without ``://``, has an empty host and path.
     """
     host, path = url_parts(F.col("url"))
@@ -128,7 +144,8 @@ def judge_urls(pages: DataFrame, rules: Rules, threshold: float = 1.0) -> DataFr
         F.count_if(F.col("verdict") == "allow").alias("trusted"), F.count_if(F.col("verdict") == "block").alias("blocked")
     ).write.parquet(f"{folder}/seeds")
     scores = spread(read(f"{folder}/links"), read(f"{folder}/seeds"), f"{folder}/steps")
-    by_links = F.when(F.col("distrust") > threshold * F.col("trust"), "block").otherwise("allow")
+    distrusted = (F.col("distrust") > threshold * F.col("trust")) & (F.col("bad_links") >= BAD_SHARE)
+    by_links = F.when(distrusted, "block").otherwise("allow")
     return judged.join(scores, "host", "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("verdict", by_links).alias("verdict"), "trust", "distrust"
+        "page_id", "host", "path", "rule", F.coalesce("verdict", by_links).alias("verdict"), "trust", "distrust", "bad_links"
     )
