@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from cartwheel.llm.lexicon import Lexicon, compile_lexicon
 from cartwheel.plans.workspace import filesystem_of, work_dir
 
-#: Words in the lexicon, and encoded words that a task keeps at hand.
-LEXICON_WORDS, KEPT_WORDS = 100_000, 600_000
+#: Most words in the lexicon, their greatest length in characters, and encoded words that a task keeps at hand.
+LEXICON_WORDS, LEXICON_LENGTH, KEPT_WORDS = 100_000, 64, 600_000
 #: Characters of text that are encoded together.
 CHUNK = 4 << 20
 
@@ -203,14 +203,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for text in batch.column("text"):
             counts.update(split_words(text.as_py() or ""))
-        words = [w for w in counts if w[0] != " "]
+        words = [w for w in counts if w[0] != " " and len(w) <= LEXICON_LENGTH]
         yield pa.record_batch({"word": pa.array(words, pa.string()), "n": pa.array([counts[w] for w in words], pa.int64())})
 
 
+def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
+    """The words that occur most often in all texts, in order; at most ``most``, and none that occurs once.
+
+    Classes of counts, few whatever the size of the corpus, tell how often a
+    word must occur, so only the chosen words reach the driver.
+    """
+    folder = f"{work_dir(docs.sparkSession, 'word-counts')}/words"
+    counted = docs.select("text").mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted.where("n > 1").select("word", F.floor(F.log2("n") * 16).cast("int").alias("often")).write.parquet(folder)
+    counted = docs.sparkSession.read.parquet(folder)
+    least, chosen = None, 0
+    for row in sorted(counted.groupBy("often").count().collect(), reverse=True):
+        chosen += row["count"]
+        if chosen > most:
+            break
+        least = row.often
+    return sorted(row.word for row in counted.where(F.col("often") >= F.lit(least)).select("word").collect())
+
+
 def share_lexicon(spark: SparkSession, docs: DataFrame, table: dict) -> str:
     """Compile the most frequent words of all texts and hand the file to every executor; returns its name."""
-    counted = docs.select("text").mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    words = sorted(row.word for row in counted.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).select("word").collect())
+    words = frequent_words(docs)
     encoder = Encoder(table, list)
     entries = []
     for start in range(0, len(words), KEPT_WORDS // 4):
