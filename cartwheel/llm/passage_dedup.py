@@ -116,7 +116,8 @@ def _candidates(bitmap, parts: int):
     """Runs whose anchor is repeated, packed by the partition of their anchor.
 
     Those that repeat an earlier run of the same batch are known to be later
-    ones, so a very common passage is sent on once per batch.
+    ones and need no comparison: joined to passages they go to any partition, so
+    of a very common passage its anchor's partition gets one copy per batch.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,11 +144,9 @@ def _candidates(bitmap, parts: int):
                 runs["start"] = np.where(first == bounds[text], 0, starts[first] - limits[text])
                 runs["end"] = np.minimum(starts[first + LEAST_WORDS], limits[text + 1]) - limits[text]
                 part, later = (anchors % np.uint64(parts)).astype(np.int32), _later(runs)
-                packed = []
-                for number in np.unique(part):
-                    here = part == number
-                    packed.append({"part": number, "later": True, "runs": _joined(runs[here & later]).tobytes()})
-                    packed.append({"part": number, "later": False, "runs": runs[here & ~later].tobytes()})
+                packed = [{"part": int(rows[begin] % parts), "later": True, "runs": _joined(runs[later]).tobytes()}]
+                runs, part = runs[~later], part[~later]
+                packed += [{"part": number, "later": False, "runs": runs[part == number].tobytes()} for number in np.unique(part)]
                 yield pa.RecordBatch.from_pylist(packed, pa.schema([("part", pa.int32()), ("later", pa.bool_()), ("runs", pa.binary())]))
 
     return run
@@ -169,7 +168,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     occurrence stays: that in the smallest doc_id, then nearest to the start.
     All rows and columns are returned; a text that repeats others completely
     becomes empty, and a null text stays null.  Rows equal in doc_id and text
-    are treated alike.  An added column removed_chars says how much was cut.
+    are treated alike.  A column removed_chars says how much was cut; one that
+    ``docs`` has already is replaced.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "passages")
@@ -184,13 +184,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     runs = texts.mapInArrow(_candidates(bitmap, 1 + standing // PARTITION_ANCHORS), "part int, later boolean, runs binary")
     cuts = runs.groupBy("part").applyInPandas(_cuts, "row bigint, start int, end int")
-    cuts = cuts.groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
+    cuts = cuts.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
 
-    kept = """aggregate(_cuts, named_struct('at', 0, 'kept', cast(array() AS array<string>)),
+    kept = """aggregate(cuts, named_struct('at', 0, 'kept', cast(array() AS array<string>)),
         (done, cut) -> named_struct('at', greatest(done.at, cut.end),
             'kept', if(cut.start > done.at, concat(done.kept, array(substring(text, done.at + 1, cut.start - done.at))), done.kept)),
         done -> concat(array_join(done.kept, ''), substring(text, done.at + 1)))"""
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.expr(kept))
-    joined = docs.withColumn("_row", row).join(cuts, "_row", "left").withColumn("_kept", text)
-    removed = F.coalesce(F.length("text") - F.length("_kept"), F.lit(0)).cast("long")
-    return joined.select(*(F.col("_kept").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns), removed.alias("removed_chars"))
+    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.expr(kept))
+    # All columns travel as one, so that none of their names can clash.
+    joined = docs.select(F.struct("*").alias("doc"), "text", row.alias("row")).join(cuts, "row", "left").select("doc", "text", text.alias("kept"))
+    removed = F.coalesce(F.length("text") - F.length("kept"), F.lit(0)).cast("long")
+    columns = [F.col("kept").alias("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "removed_chars"]
+    return joined.select(*columns, removed.alias("removed_chars"))
