@@ -50,7 +50,7 @@ def ngram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         hashes, bounds = word_hashes(data, offsets)
         grams = np.zeros(len(hashes), np.uint64)
         for i, factor in enumerate(factors):
-            grams[: len(hashes) - i] += hashes[i:] * factor
+            grams[: max(0, len(hashes) - i)] += hashes[i:] * factor
         grams = mixed(grams)
         for i in range(stop - start):
             first, last = bounds[i], bounds[i + 1]

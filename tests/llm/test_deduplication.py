@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.exact_dedup import exact_duplicates
@@ -87,7 +88,7 @@ def test_shared_passage_stays_once_and_clean_texts_stay_whole(spark):
         (6, None, None),
         (7, "", None),
     ]
-    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()}
+    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, row string").withColumn("removed_chars", F.lit("old")).withColumn("a.b", F.lit(1))).collect()}
     assert {i: r.text for i, r in found.items()} == {1: rows[0][1], 2: "Another one.\nBye.", 3: rows[2][1], 4: rows[3][1], 5: "", 6: None, 7: ""}
     assert found[2].removed_chars == len(passage) + 1 and found[2].row == "b"
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cartwheel.llm.bpe import token_digests
+from cartwheel.llm.bpe import frequent_words, token_digests
 from cartwheel.llm.lexicon import Lexicon, compile_lexicon
 from cartwheel.llm.packing import choose_cuts, pack_documents
 
@@ -38,6 +38,13 @@ def test_digests_equal_the_library(docs, encoded):
     assert {tuple(r) for r in token_digests(docs, PATH).collect()} == wanted
 
 
+def test_the_most_frequent_words_are_chosen(spark):
+    words = [f"w{i}" for i in range(40) for _ in range(2**(i // 10))] + ["x" * 100] * 9
+    table = spark.createDataFrame([(" ".join(words[i::7]),) for i in range(7)], "text string")
+    for most, first in ((1000, 10), (30, 10), (29, 20), (10, 30), (9, 40)):
+        assert frequent_words(table, most) == [f"w{i}" for i in range(first, 40)]
+
+
 def test_packing_keeps_every_token_once(docs, encoded):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in pack_documents(docs, PATH, size=256).collect():
