@@ -228,3 +228,21 @@ def test_processed_zone_keeps_each_event_once(spark, tmp_dir):
     got = sorted((str(r.location and r.location.city), r.price, str(r.date)) for r in spark.read.parquet(target).collect())
     assert got == [("Bonn", 3.0, "2024-02-10"), ("Kiel", 3.0, "2024-02-10"), ("None", None, "None")]
     assert [r.body for r in raw_zone.list_objects(spark, rejects).collect()] == ["cut {"]
+
+
+def test_files_are_listed_and_read_by_tasks(spark, tmp_dir, monkeypatch):
+    from cartwheel.sources import zone_files
+
+    _zone(spark, OLDER + NEWER, tmp_dir)
+    folder = os.path.join(tmp_dir, "year=2024/month=02/day=10/hour=08")
+    with open(os.path.join(folder, "6 +%.json"), "wb") as file:
+        file.write(b"\xef\xbb\xbf{}\r\n\n[1]")  # a byte order mark, then lines with unlike ends
+    open(os.path.join(folder, "_hidden.json"), "w").close()
+    lines = events_json.raw_lines(spark, tmp_dir)
+    # No plan may hold the names of all files.
+    assert not [name for name in lines.inputFiles() if name.endswith(".json")]
+    got = sorted((r.path, r.value) for r in lines.collect())
+    own = f"{folder[len(tmp_dir) + 1:]}/6 +%.json"
+    assert got == sorted([(path, body) for path, body, _ in OLDER + NEWER] + [(own, "{}"), (own, ""), (own, "[1]")])
+    monkeypatch.setattr(zone_files, "LARGE", 10)  # now Spark's reader takes the larger files
+    assert sorted((r.path, r.value) for r in events_json.raw_lines(spark, tmp_dir).collect()) == got
