@@ -246,3 +246,15 @@ def test_files_are_listed_and_read_by_tasks(spark, tmp_dir, monkeypatch):
     assert got == sorted([(path, body) for path, body, _ in OLDER + NEWER] + [(own, "{}"), (own, ""), (own, "[1]")])
     monkeypatch.setattr(zone_files, "LARGE", 10)  # now Spark's reader takes the larger files
     assert sorted((r.path, r.value) for r in events_json.raw_lines(spark, tmp_dir).collect()) == got
+
+
+def test_a_new_table_lists_no_files(spark, tmp_dir):
+    _zone(spark, OLDER, tmp_dir)
+    table, seen = f"raw_{uuid.uuid4().hex[:8]}", []
+    schema = raw_zone.infer_columns(spark, tmp_dir)
+    run = spark.sql
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark), "sql", lambda _self, text: (seen.append(text), run(text))[1])
+        raw_zone.register_table(spark, table, tmp_dir, schema)
+    assert not [text for text in seen if text.startswith("CREATE") and tmp_dir in text]
+    assert spark.table(table).count() == 3
