@@ -95,3 +95,13 @@ def test_ranges_of_dates_cover_every_row_once():
         total = " + ".join(f"coalesce(CAST({p} AS INT), 0)" for p in (f"({x})" for x in date_predicates(first, last, parts)))
         days = "SELECT CAST(range AS DATE) AS date FROM range(DATE '2023-12-01', DATE '2024-05-01', INTERVAL 1 DAY) UNION ALL SELECT NULL"
         assert duckdb.sql(f"SELECT min({total}), max({total}) FROM ({days})").fetchall() == [(1, 1)]
+
+
+def test_a_file_with_an_old_time_is_loaded_too(spark, tmp_dir):
+    root, ledger, warehouse = f"{tmp_dir}/raw", f"{tmp_dir}/ledger", FileWarehouse(f"{tmp_dir}/warehouse")
+    _land(spark, root, FIRST)
+    jobs.incremental_job(spark, root, warehouse, ledger)
+    _land(spark, root, LATER)
+    os.utime(f"{root}/year=1999/month=01/day=01/hour=00/5.json", (0, 0))
+    jobs.incremental_job(spark, root, warehouse, ledger)
+    assert warehouse.read(spark, "events").count() == 6
