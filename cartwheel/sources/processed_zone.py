@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
 from cartwheel.functions.schema import WIRE_COLUMNS, WIRE_FIELDS
+from cartwheel.plans.workspace import work_dir
 from cartwheel.sources import events_json, raw_zone
 from cartwheel.sources.warehouse import of_dates
 
@@ -19,9 +20,12 @@ def build_processed_zone(spark: SparkSession, raw_root: str, target: str, reject
     own paths.  Events equal in every column are one event, whether they come
     from several files or from earlier runs: only events that ``target`` lacks
     are written, so a repeated or interrupted run adds what is missing and no
-    more.  Only stored dates that the new events touch are read.
+    more.  Only stored dates that the new events touch are read.  Each raw file is
+    opened once: its lines are kept in the working folder for the steps that follow.
     """
-    lines = events_json.raw_lines(spark, raw_root, first_date=first_date, last_date=last_date)
+    opened = work_dir(spark, "raw-lines")
+    events_json.raw_lines(spark, raw_root, first_date=first_date, last_date=last_date).select("path", "value").write.parquet(opened)
+    lines = spark.read.schema("path string, value string").parquet(opened)
     raw_zone.write_quarantine(lines.select("path", F.col("value").alias("body")), rejects).count()
     events = events_json.parse_events(lines.where(C.is_json_object("value")), fields=WIRE_FIELDS)
     events = events.select(*WIRE_COLUMNS, C.utc_date("timestamp").alias("date"))
