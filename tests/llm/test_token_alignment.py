@@ -8,7 +8,8 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from cartwheel.llm.token_alignment import align_tokens, byte_level_tokens, piece_tokens
+from cartwheel.llm import token_alignment
+from cartwheel.llm.token_alignment import Aligner, align_tokens, byte_level_tokens, piece_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PATHS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -64,3 +65,15 @@ def test_no_texts(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *PATHS).count() == 0
     rows = align_tokens(spark.createDataFrame([(1, None), (1, None)], "doc_id long, text string"), *PATHS).collect()
     assert [tuple(r) for r in rows] == [(1, 0, 0, 0, 0, 0, 0, "")] * 2
+
+
+def test_common_words_stay_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(token_alignment, "KEPT", 60)
+    with open(PATHS[0], encoding="utf-8") as vocabulary, open(PATHS[1], "rb") as model:
+        aligner = Aligner(vocabulary.read(), model.read())
+    groups = lambda text: [aligner.groups[i] for i in aligner.words_of([text])[0]]
+    first = groups("often often often " + " ".join(f"rare{i}" for i in range(20)))
+    aligner.forget()
+    assert " often" in aligner.numbers and aligner.size <= 30
+    again = groups("rare19 often rare0 often")
+    assert again == [first[22], first[0], first[3], first[0]]
