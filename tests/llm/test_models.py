@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from cartwheel.llm import toxicity
 from cartwheel.llm.language_model import log_probabilities
 from cartwheel.llm.seating import Cells, predictive, sample_seats, totals_of
 from cartwheel.llm.toxicity import filter_responses, fit, initial_weights, remove_toxic, score_toxicity, strongest, text_words
@@ -33,6 +34,27 @@ def test_classifier_learns_bad_words(spark):
     assert score_toxicity(docs.limit(0), weights).count() == 0
 
 
+def test_classifier_learns_from_every_labelled_text(spark, monkeypatch):
+    # Made-up texts; each bad word stands in few of them, and several tasks share the texts.
+    words = F.expr("concat_ws(' ', transform(sequence(1, 12), i -> concat('word', pmod(hash(id, i), 90))))")
+    bad = F.when(F.col("id") % 4 == 0, F.concat(F.lit(" nasty"), (F.col("id") / 4 % 300).cast("int"))).otherwise("")
+    table = spark.range(0, 12000, 1, 4).select(F.col("id").alias("doc_id"), F.concat(words, bad).alias("text"), (F.col("id") % 4 == 0).cast("int").alias("toxic"))
+    weights = fit(table, table.select("doc_id", "toxic"), F.lit(True))
+    found = score_toxicity(table, weights).join(table.select("doc_id", "toxic"), "doc_id")
+    assert found.where("predicted = toxic").count() >= 11800
+    read = spark.sparkContext.accumulator(0)
+    encode = toxicity._encode
+
+    def counted(batches):
+        for batch in encode(batches):
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(toxicity, "_encode", counted)
+    fit(table, table.select("doc_id", "toxic"), F.lit(True))
+    assert read.value == 12000
+
+
 def test_texts_in_a_batch_do_not_meet():
     draw, texts = np.random.default_rng(3), list(text_words(pa.array(["one two", "", "bad", "a b c d e"])))
     weights = {name: draw.normal(size=values.shape) for name, values in initial_weights().items()}
