@@ -6,7 +6,7 @@ payload as base64 text and a sequence number.  A record can land when its
 data is strict base64 of UTF-8 text holding exactly one JSON object whose
 ``timestamp`` is ISO-8601 text naming a real time.
 
-Everything here is a projection of built-in expressions, so the same code
+Everything here is made of built-in expressions, so the same code
 serves a batch backfill and a streaming query.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import columns as C
+from cartwheel.functions.frames import spread
 from cartwheel.functions.schema import EVENT_FIELDS, WIRE_COLUMNS, variant_ddl
 from cartwheel.sources.events_json import event_columns
 
@@ -80,10 +81,11 @@ def classified(records: DataFrame) -> DataFrame:
     """Records with ``payload``, ``reason`` and ``is_valid`` added.
 
     Each step is its own column, so the optimizer evaluates the decode and
-    the JSON checks once per record rather than once per use.
+    the JSON checks once per record rather than once per use.  They take far
+    longer than moving a record, so the records are spread over all tasks first.
     """
     return (
-        records.withColumn("payload", payload_text("data"))
+        spread(records).withColumn("payload", payload_text("data"))
         .withColumn("_is_object", C.is_json_object("payload"))
         .withColumn("_time_text", payload_time_text("payload"))
         .withColumn("reason", reject_reason())

@@ -37,7 +37,7 @@ def land_batch(records: DataFrame, root: str, reject_root: str, *, batch_id: int
     Returns how many objects and rejects were written, and the first and last
     date of the folders landed in, as text (None if nothing landed).
 
-    Landing is a map over the records with no shuffle: a redelivered copy
+    Landing drops no duplicates: a redelivered copy
     writes the same bytes to the same object name, so copies collapse in the
     zone itself, within a batch and across batches alike.  Rejects are
     written to ``reject_root/batch=<batch_id>``, replaced when a batch is

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.sources import raw_zone
+from cartwheel.streaming import codec
 
 
 @pytest.fixture()
@@ -34,3 +35,9 @@ def test_objects_are_written_by_all_tasks(one_row_group, tmp_dir):
     assert _largest_share(written) < 150
     assert raw_zone.list_objects(one_row_group.sparkSession, f"{tmp_dir}/zone").select("path", "body").exceptAll(one_row_group).isEmpty()
     assert written.count() == 300
+
+
+def test_records_are_decoded_by_all_tasks(one_row_group):
+    records = one_row_group.select(F.col("path").alias("sequence_number"), F.base64(F.encode("body", "UTF-8")).alias("data"))
+    assert _largest_share(codec.valid_records(records)) < 150
+    assert codec.valid_records(records).select("payload").exceptAll(one_row_group.select("body")).isEmpty()
