@@ -55,6 +55,10 @@ def test_classifier_learns_from_every_labelled_text(spark, monkeypatch):
     assert read.value == 12000
 
 
+def test_tasks_that_train_grow_slower_than_the_texts():
+    assert [toxicity.training_tasks(texts, 8) for texts in (0, 100, 5000, 70_000, 4_000_000)] == [1, 1, 2, 8, 200]
+
+
 def test_texts_in_a_batch_do_not_meet():
     draw, texts = np.random.default_rng(3), list(text_words(pa.array(["one two", "", "bad", "a b c d e"])))
     weights = {name: draw.normal(size=values.shape) for name, values in initial_weights().items()}
