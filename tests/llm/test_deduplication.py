@@ -93,6 +93,13 @@ def test_shared_passage_stays_once_and_clean_texts_stay_whole(spark):
     assert found[2].removed_chars == len(passage) + 1 and found[2].row == "b"
 
 
+def test_a_text_travels_once(spark, capsys):
+    table = spark.createDataFrame([(1, "a text"), (2, "another")], "doc_id long, text string")
+    remove_repeated_passages(table).explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if re.search(r"struct\(.*\) AS doc#", line)]
+    assert moved and not any(re.search(r"AS doc#\d+, text#", line) for line in moved)
+
+
 def test_passages_inside_paragraphs_go_from_their_first_to_their_last_word(spark):
     """Made-up texts that share runs of words around the least length, against a comparison of all runs."""
     draw = random.Random(5)
